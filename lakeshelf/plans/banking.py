@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lakeshelf.functions.expressions import weighted_score
 from lakeshelf.functions.udfs import emit_records, struct_udf
-from lakeshelf.operators.modeling import dimension_conflicts, extract_fact, lift_nested
+from lakeshelf.operators.modeling import FLAT_DOCUMENT, dimension_conflicts, extract_fact, lift_nested
 from lakeshelf.operators.quality import COMPLETE_TRANSACTION, RELAXED, STRICT
 from lakeshelf.operators.reports import band_summary, orphan_transactions
 from lakeshelf.plans.medallion import (
@@ -423,3 +423,56 @@ UNION ALL
 SELECT 'company' AS entity, company_id AS id, count(*)::BIGINT AS versions FROM c
 GROUP BY company_id HAVING count(*) > 1
 """
+
+
+# ---------------------------------------------------------------- raw JSON Lines
+
+def json_lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw JSON Lines parsed under the document schema; bad lines quarantined verbatim.
+
+    Good lines are written as bronze documents and bad ones (file, line number, raw text)
+    to a quarantine folder; the good rows are returned flattened, read back.
+    """
+    from lakeshelf.operators.jsonlines import parse_document_lines
+
+    root = new_workspace(spark, "json-lines")
+    lines = read_table(spark, data_dir, "doc_lines")
+    documents, bad = parse_document_lines(lines)
+    write_parquet(documents, f"{root}/bronze/documents")
+    write_parquet(bad, f"{root}/quarantine/lines")
+    stored = read_parquet(spark, f"{root}/bronze/documents")
+    return lift_nested(stored, keep=("file_name", "line_no")).select(
+        "file_name", "line_no", *FLAT_DOCUMENT
+    )
+
+
+JSON_LINES_PARSE_SQL = """
+WITH l AS (
+  SELECT file_name, line_no, line FROM doc_lines
+  WHERE json_valid(line) AND json_type(line) = 'OBJECT'
+), k AS (
+  SELECT *,
+    coalesce(json_type(line, '$.person') IN ('OBJECT', 'NULL'), true)
+    AND coalesce(json_type(line, '$.company') IN ('OBJECT', 'NULL'), true)
+    AND coalesce(json_type(line, '$.txn') IN ('OBJECT', 'NULL'), true)
+    AND coalesce(json_type(line, '$.person.person_id') IN ('VARCHAR', 'NULL'), true)
+    AND coalesce(json_type(line, '$.person.person_name') IN ('VARCHAR', 'NULL'), true)
+    AND coalesce(json_type(line, '$.person.age') IN ('BIGINT', 'UBIGINT', 'NULL'), true)
+    AND coalesce(json_type(line, '$.person.salary') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'), true)
+    AND coalesce(json_type(line, '$.company.company_id') IN ('VARCHAR', 'NULL'), true)
+    AND coalesce(json_type(line, '$.company.company_name') IN ('VARCHAR', 'NULL'), true)
+    AND coalesce(json_type(line, '$.txn.amount') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'), true)
+    AND coalesce(json_type(line, '$.txn.txn_date') IN ('VARCHAR', 'NULL'), true) AS good
+  FROM l
+)
+SELECT file_name, line_no,
+       json_extract_string(line, '$.person.person_id') AS person_id,
+       json_extract_string(line, '$.person.person_name') AS person_name,
+       CAST(json_extract(line, '$.person.age') AS INTEGER) AS age,
+       CAST(json_extract(line, '$.person.salary') AS DOUBLE) AS salary,
+       json_extract_string(line, '$.company.company_id') AS company_id,
+       json_extract_string(line, '$.company.company_name') AS company_name,
+       CAST(json_extract(line, '$.txn.amount') AS DOUBLE) AS amount,
+       json_extract_string(line, '$.txn.txn_date') AS txn_date
+FROM k WHERE good
+"""
