@@ -152,13 +152,26 @@ def delete_persons(spark: SparkSession, path: str) -> DataFrame:
 
 
 def insert_values(spark: SparkSession, table: str, rows: list[tuple]) -> None:
-    """Append literal rows with bound values; whole numbers widen to the column types."""
+    """Append literal rows with bound values; whole numbers widen to the column types.
+
+    Each value is a named parameter cast to its column's type; a ``None`` is written as a
+    typed ``NULL``.
+    """
     if not rows:
         return
-    width = len(rows[0])
-    marks = ", ".join("(" + ", ".join("?" for _ in range(width)) + ")" for _ in rows)
-    values = [v for r in rows for v in r]
-    spark.sql(f"INSERT INTO {tables._ident(table)} VALUES {marks}", args=values)
+    types = [f.dataType.simpleString() for f in spark.table(table).schema.fields]
+    args: dict[str, object] = {}
+    tuples = []
+    for i, row in enumerate(rows):
+        cells = []
+        for j, (value, t) in enumerate(zip(row, types)):
+            if value is None:
+                cells.append(f"CAST(NULL AS {t})")
+            else:
+                args[f"v{i}_{j}"] = value
+                cells.append(f"CAST(:v{i}_{j} AS {t})")
+        tuples.append("(" + ", ".join(cells) + ")")
+    spark.sql(f"INSERT INTO {tables._ident(table)} VALUES {', '.join(tuples)}", args=args)
 
 
 def from_rows(spark: SparkSession, rows: list[tuple], columns: list[str]) -> DataFrame:

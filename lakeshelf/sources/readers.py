@@ -73,8 +73,16 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType | None =
 def read_xml(
     spark: SparkSession, path: str, row_tag: str, schema: StructType | None = None
 ) -> DataFrame:
-    """One row per ``row_tag`` element; under a schema ids keep their written text."""
-    reader = spark.read.format("xml").option("rowTag", row_tag)
+    """One row per ``row_tag`` element; under a schema ids keep their written text.
+
+    Text is kept exactly, surrounding spaces included; empty elements read as null.
+    """
+    reader = (
+        spark.read.format("xml")
+        .option("rowTag", row_tag)
+        .option("ignoreSurroundingSpaces", False)
+        .option("nullValue", "")
+    )
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
