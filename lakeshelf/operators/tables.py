@@ -122,9 +122,16 @@ def insert_partition(spark: SparkSession, table: str, df: DataFrame, column: str
     )
 
 
-def append_partitions(df: DataFrame, table: str) -> None:
+def _balanced(df: DataFrame, column: str) -> DataFrame:
+    # Rebalance on the partition column before a partitioned write: adaptive execution
+    # sizes the write tasks, so each day gets few files, and splits a hot day across tasks.
+    return df.hint("rebalance", column)
+
+
+def append_partitions(df: DataFrame, table: str, column: str | None = None) -> None:
     """Append rows to a partitioned table, each under the partition its columns name."""
-    df.write.insertInto(_ident(table), overwrite=False)
+    rows = _balanced(df, column) if column else df
+    rows.write.insertInto(_ident(table), overwrite=False)
 
 
 def replace_partitions(
@@ -136,7 +143,7 @@ def replace_partitions(
     dropped, so an empty batch truncates its partition. Reloading the same rows gives the
     same table.
     """
-    df.write.insertInto(_ident(table), overwrite=True)
+    _balanced(df, column).write.insertInto(_ident(table), overwrite=True)
     if values:
         present = {r[0] for r in df.select(column).distinct().collect()} if values else set()
         for value in values:

@@ -430,20 +430,17 @@ GROUP BY company_id HAVING count(*) > 1
 def json_lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw JSON Lines parsed under the document schema; bad lines quarantined verbatim.
 
-    Good lines are written as bronze documents and bad ones (file, line number, raw text)
-    to a quarantine folder; the good rows are returned flattened, read back.
+    One pass writes both outcomes, partitioned by status: good lines as bronze documents,
+    bad lines (file, line number, raw text) as the quarantine. The good rows are returned
+    flattened, read back from storage.
     """
-    from lakeshelf.operators.jsonlines import parse_document_lines
+    from lakeshelf.operators.jsonlines import tag_document_lines
 
     root = new_workspace(spark, "json-lines")
-    lines = read_table(spark, data_dir, "doc_lines")
-    documents, bad = parse_document_lines(lines)
-    write_parquet(documents, f"{root}/bronze/documents")
-    write_parquet(bad, f"{root}/quarantine/lines")
-    stored = read_parquet(spark, f"{root}/bronze/documents")
-    return lift_nested(stored, keep=("file_name", "line_no")).select(
-        "file_name", "line_no", *FLAT_DOCUMENT
-    )
+    out = f"{root}/landing/checked_lines"
+    write_parquet(tag_document_lines(read_table(spark, data_dir, "doc_lines")), out, partition_by=["status"])
+    stored = read_parquet(spark, f"{out}/status=parsed")
+    return lift_nested(stored, keep=("file_name", "line_no")).select("file_name", "line_no", *FLAT_DOCUMENT)
 
 
 JSON_LINES_PARSE_SQL = """

@@ -43,7 +43,9 @@ def load_batches_by_day(spark: SparkSession, batches: DataFrame, table: str) ->
     files that have arrived are appended in one insert; a file delivered twice is appended
     twice.
     """
-    tables.append_partitions(batches.select("person_id", "company_id", "amount", "batch_day"), table)
+    tables.append_partitions(
+        batches.select("person_id", "company_id", "amount", "batch_day"), table, "batch_day"
+    )
 
 
 def daily_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,12 +114,18 @@ def rebuild_landing_zone(
     tables.columnar_table(spark, f"{landing_db}.transactions", DAY_TABLE, partition_by=["batch_day"])
     tables.append_by_position(spark.table(f"{staging_db}.persons"), f"{landing_db}.persons")
     tables.append_by_position(spark.table(f"{staging_db}.companies"), f"{landing_db}.companies")
-    tables.append_partitions(spark.table(f"{staging_db}.transactions"), f"{landing_db}.transactions")
+    tables.append_partitions(
+        spark.table(f"{staging_db}.transactions"), f"{landing_db}.transactions", "batch_day"
+    )
     return spark.table(f"{landing_db}.transactions").select("person_id", "company_id", "amount", "batch_day")
 
 
-# Masking applied to persons older than 30 earning more than 1000.
-MASK_CONDITION = (F.col("age") > 30) & (F.col("salary") > 1000)
+def mask_condition() -> Column:
+    """Persons older than 30 earning more than 1000: the rows to mask or delete."""
+    return (F.col("age") > 30) & (F.col("salary") > 1000)
+
+
+# Constants written over the phone and e-mail of masked persons.
 MASK_VALUES = {"phone": "999999999", "email": "DUMMY@GMAIL.COM"}
 
 
@@ -142,13 +150,13 @@ def delete_from_lake_table(spark: SparkSession, path: str, condition: Column, sc
 def mask_persons(spark: SparkSession, path: str) -> DataFrame:
     """Mask phone and e-mail of persons older than 30 earning more than 1000."""
     return update_lake_table(
-        spark, path, MASK_CONDITION, {k: F.lit(v) for k, v in MASK_VALUES.items()}, schemas.PERSON
+        spark, path, mask_condition(), {k: F.lit(v) for k, v in MASK_VALUES.items()}, schemas.PERSON
     )
 
 
 def delete_persons(spark: SparkSession, path: str) -> DataFrame:
     """Delete persons older than 30 earning more than 1000."""
-    return delete_from_lake_table(spark, path, MASK_CONDITION, schemas.PERSON)
+    return delete_from_lake_table(spark, path, mask_condition(), schemas.PERSON)
 
 
 def insert_values(spark: SparkSession, table: str, rows: list[tuple]) -> None:

@@ -48,7 +48,14 @@ def write_parquet(
     compression: str = "snappy",
     partition_by: list[str] | None = None,
 ) -> None:
-    """Snappy Parquet (by default), optionally partitioned by columns."""
+    """Snappy Parquet (by default), optionally partitioned by columns.
+
+    A partitioned write is rebalanced on the partition columns first, so adaptive
+    execution sizes the write tasks: few files per partition, and a hot partition split
+    across several tasks.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode).option("compression", compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
