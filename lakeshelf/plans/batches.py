@@ -138,14 +138,16 @@ FROM companies c CROSS JOIN (SELECT DISTINCT batch_day FROM daily_batches) d
 """
 
 
-def approx_distinct_payers(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct payers per merchant (HyperLogLog++, relative error ``rsd``).
+def approx_distinct_payers(spark: SparkSession, data_dir: str, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct payers per merchant from mergeable HLL sketches.
 
-    Sketches are merged after a partial aggregation, so each task ships one fixed-size
-    sketch per merchant however many rows or payers it holds.
+    Each task builds one fixed-size sketch per merchant (``2**lg_config_k`` buckets, about
+    1% relative error) and only sketches are shuffled. Small sets are held as exact hash
+    coupons inside the sketch, so a merchant with few payers is counted exactly.
     """
     b = _batches(spark, data_dir).filter(F.col("company_id").isNotNull())
-    return b.groupBy("company_id").agg(F.approx_count_distinct("person_id", rsd).cast("bigint").alias("payers"))
+    sketches = b.groupBy("company_id").agg(F.hll_sketch_agg("person_id", lg_config_k).alias("_sketch"))
+    return sketches.select("company_id", F.hll_sketch_estimate("_sketch").cast("bigint").alias("payers"))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
