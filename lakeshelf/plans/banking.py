@@ -473,3 +473,44 @@ SELECT file_name, line_no,
        json_extract_string(line, '$.txn.txn_date') AS txn_date
 FROM k WHERE good
 """
+
+
+def late_document_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bronze file day: documents, those dated before the file day, and their lag in days.
+
+    The file day comes from the document's bronze path; the transaction date counts only
+    in ``YYYY-MM-DD`` form. ``max_lag_days`` and ``avg_lag_days`` cover the late ones.
+    """
+    from lakeshelf.functions.expressions import iso_date
+    from lakeshelf.plans.medallion import add_source_day
+
+    docs = add_source_day(_docs(spark, data_dir).select("source_file", F.col("txn.txn_date").alias("txn_date")))
+    lag = F.datediff(F.to_date("file_day"), iso_date("txn_date"))
+    late = F.when(lag > 0, lag)
+    return (
+        docs.groupBy("file_day")
+        .agg(
+            F.count(F.lit(1)).alias("documents"),
+            F.count(late).alias("late"),
+            F.max(late).alias("max_lag_days"),
+            F.avg(late).alias("avg_lag_days"),
+        )
+    )
+
+
+LATE_DOCUMENT_LAG_SQL = r"""
+WITH d AS (
+  SELECT regexp_extract(source_file, '(\d{4}-\d{2}-\d{2})/[^/]*$', 1) AS file_day,
+         CASE WHEN regexp_full_match(txn.txn_date, '\d{4}-\d{2}-\d{2}')
+              THEN try_cast(txn.txn_date AS DATE) END AS txn_day
+  FROM bank_docs
+), l AS (
+  SELECT file_day,
+         CASE WHEN date_diff('day', txn_day, try_cast(file_day AS DATE)) > 0
+              THEN date_diff('day', txn_day, try_cast(file_day AS DATE))::INTEGER END AS lag
+  FROM d
+)
+SELECT file_day, count(*)::BIGINT AS documents, count(lag)::BIGINT AS late,
+       max(lag) AS max_lag_days, avg(lag) AS avg_lag_days
+FROM l GROUP BY file_day
+"""

@@ -176,3 +176,67 @@ def append_batches(spark: SparkSession, data_dir: str, split_day: str = "2024-04
 
 
 APPEND_BATCHES_SQL = "SELECT person_id, company_id, amount, batch_day, file_name, loaded_at FROM daily_batches"
+
+
+def _valid_amounts(b: DataFrame) -> DataFrame:
+    return b.filter(F.col("company_id").isNotNull() & F.col("amount").isNotNull() & ~F.isnan("amount"))
+
+
+def merchant_day_zero_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per merchant and batch day: valid rows and their total, zero on days without rows.
+
+    The daily totals are aggregated first (partial aggregation before the shuffle), then
+    left-joined onto the merchant-day grid, so the grid never meets raw rows.
+    """
+    totals = _valid_amounts(_batches(spark, data_dir)).groupBy("company_id", "batch_day").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount_sum")
+    )
+    grid = merchant_day_grid(spark, data_dir)
+    return grid.join(totals, ["company_id", "batch_day"], "left").select(
+        "company_id",
+        "company_name",
+        "batch_day",
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
+        F.coalesce("amount_sum", F.lit(0.0)).alias("amount_sum"),
+    )
+
+
+MERCHANT_DAY_ZERO_FILLED_SQL = """
+WITH t AS (
+  SELECT company_id, batch_day, count(*) AS n, sum(amount) AS amount_sum FROM daily_batches
+  WHERE company_id IS NOT NULL AND amount IS NOT NULL AND NOT isnan(amount)
+  GROUP BY company_id, batch_day
+)
+SELECT c.company_id, c.company_name, d.batch_day, coalesce(t.n, 0)::BIGINT AS n,
+       coalesce(t.amount_sum, 0.0) AS amount_sum
+FROM companies c CROSS JOIN (SELECT DISTINCT batch_day FROM daily_batches) d
+LEFT JOIN t ON t.company_id = c.company_id AND t.batch_day = d.batch_day
+"""
+
+
+def redelivered_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch files delivered more than once: every row of such a file repeats exactly.
+
+    ``deliveries`` is the smallest number of times any of the file's rows appears. Rows
+    are first counted per distinct row (a partial aggregate), then per file.
+    """
+    b = _batches(spark, data_dir)
+    per_row = b.groupBy(*b.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    per_file = per_row.groupBy("file_name").agg(
+        F.min("batch_day").alias("batch_day"),
+        F.sum("_copies").cast("bigint").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.min("_copies").cast("bigint").alias("deliveries"),
+    )
+    return per_file.filter(F.col("deliveries") > 1)
+
+
+REDELIVERED_BATCH_FILES_SQL = """
+WITH r AS (
+  SELECT file_name, batch_day, count(*) AS copies FROM daily_batches
+  GROUP BY person_id, company_id, amount, batch_day, file_name, loaded_at
+)
+SELECT file_name, min(batch_day) AS batch_day, sum(copies)::BIGINT AS rows,
+       count(*)::BIGINT AS distinct_rows, min(copies)::BIGINT AS deliveries
+FROM r GROUP BY file_name HAVING min(copies) > 1
+"""

@@ -58,6 +58,9 @@ CASES = [
     (maintenance.daily_partition_load, maintenance.DAILY_PARTITION_LOAD_SQL),
     (maintenance.daily_partition_reload, maintenance.DAILY_PARTITION_RELOAD_SQL),
     (grades.grade_course_averages, grades.GRADE_COURSE_AVERAGES_SQL),
+    (batches.merchant_day_zero_filled, batches.MERCHANT_DAY_ZERO_FILLED_SQL),
+    (batches.redelivered_batch_files, batches.REDELIVERED_BATCH_FILES_SQL),
+    (banking.late_document_lag, banking.LATE_DOCUMENT_LAG_SQL),
 ]
 
 
