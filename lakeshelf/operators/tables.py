@@ -125,12 +125,18 @@ def insert_partition(spark: SparkSession, table: str, df: DataFrame, column: str
 def _balanced(df: DataFrame, column: str) -> DataFrame:
     # Rebalance on the partition column before a partitioned write: adaptive execution
     # sizes the write tasks, so each day gets few files, and splits a hot day across tasks.
+    # It shuffles the whole input, so it is worth it only when rows of one day are spread
+    # thinly over many tasks.
     return df.hint("rebalance", column)
 
 
-def append_partitions(df: DataFrame, table: str, column: str | None = None) -> None:
-    """Append rows to a partitioned table, each under the partition its columns name."""
-    rows = _balanced(df, column) if column else df
+def append_partitions(df: DataFrame, table: str, rebalance_on: str | None = None) -> None:
+    """Append rows to a partitioned table, each under the partition its columns name.
+
+    Rows are written by the tasks that hold them; ``rebalance_on`` names the partition
+    column to redistribute on first (see :func:`_balanced`).
+    """
+    rows = _balanced(df, rebalance_on) if rebalance_on else df
     rows.write.insertInto(_ident(table), overwrite=False)
 
 
@@ -143,7 +149,7 @@ def replace_partitions(
     dropped, so an empty batch truncates its partition. Reloading the same rows gives the
     same table.
     """
-    _balanced(df, column).write.insertInto(_ident(table), overwrite=True)
+    df.write.insertInto(_ident(table), overwrite=True)
     if values:
         present = {r[0] for r in df.select(column).distinct().collect()} if values else set()
         for value in values:

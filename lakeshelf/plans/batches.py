@@ -150,7 +150,7 @@ def approx_distinct_payers(spark: SparkSession, data_dir: str, lg_config_k: int
     return sketches.select("company_id", F.hll_sketch_estimate("_sketch").cast("bigint").alias("payers"))
 
 
-def approx_amount_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+def approx_amount_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1000) -> DataFrame:
     """Approximate median and 90th percentile of valid amounts per merchant.
 
     ``percentile_approx`` keeps a bounded quantile summary per group (rank error about

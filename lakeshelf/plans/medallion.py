@@ -150,7 +150,9 @@ def medallion_reports(
     """Run the whole pipeline below ``root`` and return the gold reports read back."""
     silver = land_and_refine(spark, documents, risk, root, profile, bronze_format)
     gold = f"{root.rstrip('/')}/gold/band_reports"
-    write_parquet(gold_band_reports(spark, silver, merchant), gold, partition_by=["report"])
+    # The reports are a thin slice of the wide table spread over every task: rebalance so
+    # each report lands in a few files instead of one per task.
+    write_parquet(gold_band_reports(spark, silver, merchant), gold, partition_by=["report"], rebalance=True)
     return read_reports(spark, gold)
 
 

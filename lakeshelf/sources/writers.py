@@ -47,14 +47,17 @@ def write_parquet(
     mode: str = "overwrite",
     compression: str = "snappy",
     partition_by: list[str] | None = None,
+    rebalance: bool = False,
 ) -> None:
     """Snappy Parquet (by default), optionally partitioned by columns.
 
-    A partitioned write is rebalanced on the partition columns first, so adaptive
-    execution sizes the write tasks: few files per partition, and a hot partition split
-    across several tasks.
+    By default each task writes its own rows, one file per partition value it holds, with
+    no shuffle. ``rebalance`` first redistributes rows on the partition columns so that
+    adaptive execution sizes the write tasks (few files per value, a hot value split over
+    several tasks); it costs a shuffle of the whole output, so it suits small outputs
+    spread thinly over many tasks.
     """
-    if partition_by:
+    if partition_by and rebalance:
         df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode).option("compression", compression)
     if partition_by:
