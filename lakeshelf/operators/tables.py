@@ -141,15 +141,22 @@ def append_partitions(df: DataFrame, table: str, rebalance_on: str | None = None
 
 
 def replace_partitions(
-    spark: SparkSession, df: DataFrame, table: str, column: str, values: list[str] | None = None
+    spark: SparkSession,
+    df: DataFrame,
+    table: str,
+    column: str,
+    values: list[str] | None = None,
+    rebalance: bool = False,
 ) -> None:
     """Replace the partitions being loaded with ``df``'s rows; others stay untouched.
 
     ``values`` names the partitions being loaded. Any of them without rows in ``df`` is
     dropped, so an empty batch truncates its partition. Reloading the same rows gives the
-    same table.
+    same table. ``rebalance`` redistributes rows on ``column`` first (see
+    :func:`_balanced`).
     """
-    df.write.insertInto(_ident(table), overwrite=True)
+    rows = _balanced(df, column) if rebalance else df
+    rows.write.insertInto(_ident(table), overwrite=True)
     if values:
         present = {r[0] for r in df.select(column).distinct().collect()} if values else set()
         for value in values:

@@ -172,7 +172,9 @@ def append_batches(spark: SparkSession, data_dir: str, split_day: str = "2024-04
     b = _batches(spark, data_dir)
     write_parquet(b.filter(F.col("batch_day") < split_day), path, mode="overwrite")
     write_parquet(b.filter(~(F.col("batch_day") < split_day) | F.col("batch_day").isNull()), path, mode="append")
-    return read_parquet(spark, path, b.schema)
+    stored = read_parquet(spark, path, b.schema)
+    # Arrival times are stored without a time zone; they are returned as timestamps.
+    return stored.withColumn("loaded_at", F.col("loaded_at").cast("timestamp"))
 
 
 APPEND_BATCHES_SQL = "SELECT person_id, company_id, amount, batch_day, file_name, loaded_at FROM daily_batches"

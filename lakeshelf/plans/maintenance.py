@@ -65,7 +65,9 @@ def reload_days(spark: SparkSession, batches: DataFrame, table: str, days: list[
     ``days`` without rows are truncated; partitions of other days are untouched.
     """
     rows = batches.distinct().select("person_id", "company_id", "amount", "file_name", "batch_day")
-    tables.replace_partitions(spark, rows, table, "batch_day", days)
+    # The de-duplication shuffles on every column and scatters each day over all tasks;
+    # rebalancing on the day lets each day land in a few adaptively sized files.
+    tables.replace_partitions(spark, rows, table, "batch_day", days, rebalance=True)
 
 
 def daily_partition_reload(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,7 +70,9 @@ def stream_batches_to_days(
         .partitionBy("batch_day")
         .outputMode("append")
     )
-    return spark.read.parquet(table).select(*BATCH_OUTPUT)
+    # Read with the declared types: partition inference would turn the day folders into dates.
+    stored = StructType([schemas.ARRIVED_BATCH[c] for c in BATCH_OUTPUT])
+    return spark.read.schema(stored).parquet(table).select(*BATCH_OUTPUT)
 
 
 def stream_merchant_day_totals(
