@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshelf.operators.relational import outer_join, sql_over_views
+from lakeshelf.operators.relational import bounded_broadcast, outer_join, sql_over_views
 from lakeshelf.sources.readers import read_parquet, read_table
 from lakeshelf.sources.writers import write_parquet
 from lakeshelf.workspace import new_workspace
@@ -123,13 +123,13 @@ RENAME_COLUMNS_SQL = "SELECT person_id, company_id AS merchant_id, amount, batch
 def merchant_day_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every merchant paired with every transaction day: the frame of a zero-filled report.
 
-    The output is by definition the product of the two lists. Each side is reduced first
-    (the days to their distinct values, at most one per calendar day), and the day list is
-    broadcast, so the product is formed map-side without shuffling the merchant list.
+    The output is by definition the product of the two lists. The days are reduced to
+    their distinct values first (at most one per calendar day) and broadcast after a
+    bounded size check, so the product is formed map-side next to the merchant list.
     """
     companies = read_table(spark, data_dir, "companies")
-    days = _batches(spark, data_dir).select("batch_day").distinct()
-    return companies.crossJoin(F.broadcast(days)).select("company_id", "company_name", "batch_day")
+    days = bounded_broadcast(_batches(spark, data_dir).select("batch_day").distinct())
+    return companies.crossJoin(days).select("company_id", "company_name", "batch_day")
 
 
 MERCHANT_DAY_GRID_SQL = """

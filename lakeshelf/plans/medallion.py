@@ -25,6 +25,7 @@ from lakeshelf.operators.modeling import (
     star_join,
 )
 from lakeshelf.operators.quality import STRICT, Profile
+from lakeshelf.operators.relational import bounded_broadcast
 from lakeshelf.operators.reports import REPORT_FIELDS, REPORT_SCHEMA, band_reports, report_base
 from lakeshelf.sources import schemas
 from lakeshelf.sources.readers import read_delimited, read_json_lines, read_parquet
@@ -120,12 +121,22 @@ def land_and_refine(
     return write_silver(docs, bronze_risk, root, profile)
 
 
+def merchant_rows(companies: DataFrame, merchant: str) -> DataFrame:
+    """The merchant dimension cut to one merchant name, broadcast when its size allows.
+
+    All fact rows that survive the merchant filter share these few ids, so a shuffle join
+    on the merchant id would send them all to one task; broadcasting the cut dimension
+    filters the fact where it lies instead.
+    """
+    return bounded_broadcast(companies.filter(F.col("company_name") == F.lit(merchant)))
+
+
 def gold_band_reports(
     spark: SparkSession, silver: Silver, merchant: str, min_amount: float = 500.0
 ) -> DataFrame:
     """Lazy band-report rows from the silver tables (not yet written)."""
     txn, persons, companies, risk = silver.read(spark)
-    wide = star_join(txn, persons, companies, risk)
+    wide = star_join(txn, persons, merchant_rows(companies, merchant), risk)
     return band_reports(report_base(wide, merchant, min_amount))
 
 
@@ -174,7 +185,8 @@ def csv_band_reports(
     persons = silver_persons(documents, profile)
     companies = silver_companies(documents, profile)
     scored = silver_risk(risk, profile)
-    reports = band_reports(report_base(star_join(txn, persons, companies, scored), merchant))
+    wide = star_join(txn, persons, merchant_rows(companies, merchant), scored)
+    reports = band_reports(report_base(wide, merchant))
     out = f"{root.rstrip('/')}/gold/band_reports_text"
     write_delimited(reports, out, sep="|", encoding=encoding, partition_by=["report"])
     return read_reports(spark, out, fmt="csv", encoding=encoding)
