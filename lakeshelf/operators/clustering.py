@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import MinMaxScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,10 +45,7 @@ class Fit:
 
 def fit_kmeans(features: DataFrame, k: int, seed: int = DEFAULT_SEED, max_iter: int = 20, tol: float = 1e-4) -> Fit:
     """k-means on the ``features`` array column (Euclidean, k-means|| initialisation)."""
-    vectors = features.select(F.col("features"))
-    from pyspark.ml.functions import array_to_vector
-
-    vectors = vectors.select(array_to_vector("features").alias("features"))
+    vectors = features.select(array_to_vector("features").alias("features"))
     km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features", distanceMeasure="euclidean")
     model = km.fit(vectors)
     return Fit(model=model, k=k, seed=seed, rounds=int(model.summary.numIter))

@@ -10,15 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshelf.functions.expressions import weighted_score
+from lakeshelf.functions.expressions import iso_date, weighted_score
 from lakeshelf.functions.udfs import emit_records, struct_udf
+from lakeshelf.operators.jsonlines import tag_document_lines
 from lakeshelf.operators.modeling import FLAT_DOCUMENT, dimension_conflicts, extract_fact, lift_nested
 from lakeshelf.operators.quality import COMPLETE_TRANSACTION, RELAXED, STRICT
 from lakeshelf.operators.reports import band_summary, orphan_transactions
 from lakeshelf.plans.medallion import (
+    add_source_day,
     csv_band_reports,
     land_and_refine,
     medallion_reports,
+    read_bronze_documents,
+    read_bronze_risk,
     silver_companies,
     silver_persons,
     silver_risk,
@@ -199,8 +203,6 @@ def silver_risk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze risk file to the silver risk table under the strict rules."""
     root = new_workspace(spark, "silver-risk")
     bronze = land_raw(_risk(spark, data_dir), root, "credit_risk", "csv")
-    from lakeshelf.plans.medallion import read_bronze_risk
-
     path = f"{root}/silver/risk"
     write_parquet(silver_risk(read_bronze_risk(spark, bronze, "csv"), STRICT), path)
     return read_parquet(spark, path, schemas.RISK)
@@ -213,8 +215,6 @@ def silver_documents_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze documents to silver transactions, persons and companies; returns transactions."""
     root = new_workspace(spark, "silver-docs")
     bronze = land_raw(_docs(spark, data_dir), root, "documents", "json")
-    from lakeshelf.plans.medallion import read_bronze_documents
-
     docs = read_bronze_documents(spark, bronze, "json")
     base = f"{root}/silver"
     write_parquet(silver_transactions(docs, STRICT), f"{base}/transactions")
@@ -434,8 +434,6 @@ def json_lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     bad lines (file, line number, raw text) as the quarantine. The good rows are returned
     flattened, read back from storage.
     """
-    from lakeshelf.operators.jsonlines import tag_document_lines
-
     root = new_workspace(spark, "json-lines")
     out = f"{root}/landing/checked_lines"
     write_parquet(tag_document_lines(read_table(spark, data_dir, "doc_lines")), out, partition_by=["status"])
@@ -481,9 +479,6 @@ def late_document_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     The file day comes from the document's bronze path; the transaction date counts only
     in ``YYYY-MM-DD`` form. ``max_lag_days`` and ``avg_lag_days`` cover the late ones.
     """
-    from lakeshelf.functions.expressions import iso_date
-    from lakeshelf.plans.medallion import add_source_day
-
     docs = add_source_day(_docs(spark, data_dir).select("source_file", F.col("txn.txn_date").alias("txn_date")))
     lag = F.datediff(F.to_date("file_day"), iso_date("txn_date"))
     late = F.when(lag > 0, lag)

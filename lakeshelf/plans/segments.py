@@ -16,7 +16,7 @@ from lakeshelf.operators.clustering import (
 )
 from lakeshelf.operators.quality import STRICT
 from lakeshelf.sources.readers import read_table
-from lakeshelf.workspace import new_workspace
+from lakeshelf.workspace import new_workspace, shared_root
 
 
 def clean_persons(persons: DataFrame) -> DataFrame:
@@ -76,9 +76,7 @@ def kmeans_inertia_curve(
     The features are computed once and checkpointed to the shared folder, so each of the
     fits reads the same materialised rows instead of recomputing them.
     """
-    from lakeshelf.workspace import shared_root
-
-    shared_root(spark)
+    shared_root(spark)  # a reliable checkpoint folder must be set before checkpoint()
     features = person_features(spark, data_dir).select("features").checkpoint()
     costs = []
     for k in ks:
