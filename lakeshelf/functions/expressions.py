@@ -39,3 +39,20 @@ def iso_date(column: str | Column) -> Column:
     """``YYYY-MM-DD`` text as a date; any other form, and null, give null."""
     c = F.col(column) if isinstance(column, str) else column
     return F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
+
+
+def stable_sum(column: str | Column, digits: int = 6) -> Column:
+    """Aggregate: the sum rounded to ``digits`` decimals.
+
+    A floating-point sum depends on the order in which partitions are combined, so the same
+    data can give totals differing in the last bits from run to run. Rounding to 6 decimals
+    removes that noise and, for money amounts in cents, returns the exact decimal total.
+    """
+    c = F.col(column) if isinstance(column, str) else column
+    return F.round(F.sum(c), digits)
+
+
+def stable_mean(column: str | Column, digits: int = 6) -> Column:
+    """Aggregate: :func:`stable_sum` divided by the number of non-null values (null if none)."""
+    c = F.col(column) if isinstance(column, str) else column
+    return stable_sum(c, digits) / F.count(c)

@@ -1,8 +1,8 @@
 """Customer segmentation: min-max features and k-means with MLlib.
 
-Features are min-max normalised with MLlib's ``MinMaxScaler`` (a bounded two-value
-summary is the only thing that reaches the driver) and clustered with MLlib's k-means,
-which runs each refinement round as a distributed job. Assignment and cost are computed
+Features are min-max normalised with native expressions (the per-column bounds, two
+numbers each, are the only thing that reaches the driver) and clustered with MLlib's
+k-means, which runs each refinement round as a distributed job. Assignment and cost are computed
 with native higher-order functions against the k centres, which travel inside the plan as
 a literal array (k small vectors, a size fixed by k, not by the data).
 """
@@ -12,8 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import MinMaxScaler, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,14 +20,26 @@ DEFAULT_SEED = 20240101
 
 
 def prepare_features(df: DataFrame, columns: list[str], keep: list[str]) -> DataFrame:
-    """``keep`` columns plus ``features``: ``columns`` min-max scaled to [0, 1].
+    """``keep`` columns plus ``features``: each of ``columns`` min-max scaled to [0, 1].
 
-    A column whose maximum equals its minimum scales to 0.5.
+    The minimum and maximum of every column come from one aggregate (two numbers per
+    column reach the driver); each feature is then ``(x - min) / (max - min)`` as a native
+    expression. A column whose maximum equals its minimum scales to 0.5.
     """
-    assembled = VectorAssembler(inputCols=columns, outputCol="_raw").transform(df)
-    scaler = MinMaxScaler(inputCol="_raw", outputCol="_scaled").fit(assembled)
-    scaled = scaler.transform(assembled)
-    return scaled.select(*keep, vector_to_array("_scaled").alias("features"))
+    bounds = df.agg(
+        *[F.min(c).cast("double").alias(f"_lo{i}") for i, c in enumerate(columns)],
+        *[F.max(c).cast("double").alias(f"_hi{i}") for i, c in enumerate(columns)],
+    ).first()
+    scaled = []
+    for i, c in enumerate(columns):
+        lo, hi = bounds[f"_lo{i}"], bounds[f"_hi{i}"]
+        if lo is None:
+            scaled.append(F.lit(None).cast("double"))
+        elif hi == lo:
+            scaled.append(F.lit(0.5))
+        else:
+            scaled.append((F.col(c).cast("double") - F.lit(lo)) / F.lit(hi - lo))
+    return df.select(*keep, F.array(*scaled).alias("features"))
 
 
 @dataclass(frozen=True)

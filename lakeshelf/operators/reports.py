@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeshelf.functions.expressions import stable_mean, stable_sum
 from lakeshelf.operators.modeling import WIDE_FIELDS
 
 
@@ -82,14 +83,16 @@ def band_reports(base: DataFrame, bands: tuple[Band, ...] = BANDS) -> DataFrame:
 def band_summary(spark: SparkSession, reports: DataFrame, bands: tuple[Band, ...] = BANDS) -> DataFrame:
     """Per report: rows, distinct people, total amount and mean weighted risk.
 
+    Totals and means are order-independent (see ``stable_sum``).
+
     Every report appears, with zero counts and null statistics when it has no row. The
     band list is a fixed three-row relation; the aggregate has one row per band.
     """
     agg = reports.groupBy("report").agg(
         F.count(F.lit(1)).alias("n"),
         F.countDistinct("person_id").alias("persons"),
-        F.sum("amount").alias("amount_sum"),
-        F.avg("risk_weighted").alias("risk_avg"),
+        stable_sum("amount").alias("amount_sum"),
+        stable_mean("risk_weighted", 9).alias("risk_avg"),
     )
     all_bands = spark.createDataFrame([(b.report,) for b in bands], "report int")
     return all_bands.join(F.broadcast(agg), "report", "left").select(

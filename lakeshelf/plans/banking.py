@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshelf.functions.expressions import iso_date, weighted_score
+from lakeshelf.functions.expressions import iso_date, stable_mean, stable_sum, weighted_score
 from lakeshelf.functions.udfs import emit_records, struct_udf
 from lakeshelf.operators.jsonlines import tag_document_lines
 from lakeshelf.operators.modeling import FLAT_DOCUMENT, dimension_conflicts, extract_fact, lift_nested
@@ -273,16 +273,17 @@ def merchant_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     txn = silver_transactions(_docs(spark, data_dir), STRICT)
     return txn.groupBy("company_id", "txn_date").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum("amount").alias("amount_sum"),
+        stable_sum("amount").alias("amount_sum"),
         F.min("amount").alias("amount_min"),
         F.max("amount").alias("amount_max"),
-        F.avg("amount").alias("amount_avg"),
+        stable_mean("amount").alias("amount_avg"),
     )
 
 
 MERCHANT_DAILY_SUMMARY_SQL = f"""
-SELECT company_id, txn_date, count(*)::BIGINT AS n, sum(amount) AS amount_sum,
-       min(amount) AS amount_min, max(amount) AS amount_max, avg(amount) AS amount_avg
+SELECT company_id, txn_date, count(*)::BIGINT AS n, round(sum(amount), 6) AS amount_sum,
+       min(amount) AS amount_min, max(amount) AS amount_max,
+       round(sum(amount), 6) / count(amount) AS amount_avg
 FROM ({STRICT_TRANSACTIONS_SQL}) t
 GROUP BY company_id, txn_date
 """
@@ -375,7 +376,8 @@ REPORT_BAND_SUMMARY_SQL = STRICT_SILVER_CTE + """
 , bands AS (SELECT * FROM (VALUES (1), (2), (3)) v(report))
 SELECT b.report::INTEGER AS report, count(x.report)::BIGINT AS n,
        count(DISTINCT x.person_id)::BIGINT AS persons,
-       sum(x.amount) AS amount_sum, avg(x.risk_weighted) AS risk_avg
+       round(sum(x.amount), 6) AS amount_sum,
+       round(sum(x.risk_weighted), 9) / count(x.risk_weighted) AS risk_avg
 FROM bands b LEFT JOIN reports x ON b.report = x.report
 GROUP BY b.report
 """

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshelf.functions.expressions import stable_sum
 from lakeshelf.operators.relational import bounded_broadcast, outer_join, sql_over_views
 from lakeshelf.sources.readers import read_parquet, read_table
 from lakeshelf.sources.writers import write_parquet
@@ -191,7 +192,7 @@ def merchant_day_zero_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     left-joined onto the merchant-day grid, so the grid never meets raw rows.
     """
     totals = _valid_amounts(_batches(spark, data_dir)).groupBy("company_id", "batch_day").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount_sum")
+        F.count(F.lit(1)).alias("n"), stable_sum("amount").alias("amount_sum")
     )
     grid = merchant_day_grid(spark, data_dir)
     return grid.join(totals, ["company_id", "batch_day"], "left").select(
@@ -205,7 +206,7 @@ def merchant_day_zero_filled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MERCHANT_DAY_ZERO_FILLED_SQL = """
 WITH t AS (
-  SELECT company_id, batch_day, count(*) AS n, sum(amount) AS amount_sum FROM daily_batches
+  SELECT company_id, batch_day, count(*) AS n, round(sum(amount), 6) AS amount_sum FROM daily_batches
   WHERE company_id IS NOT NULL AND amount IS NOT NULL AND NOT isnan(amount)
   GROUP BY company_id, batch_day
 )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshelf.functions.expressions import iso_date
+from lakeshelf.functions.expressions import iso_date, stable_mean, stable_sum
 from lakeshelf.operators.relational import first_rows, sql_over_views
 from lakeshelf.sources import schemas
 from lakeshelf.sources.readers import read_delimited, read_parquet, read_table
@@ -114,9 +114,9 @@ def age_summary(persons: DataFrame) -> DataFrame:
     return persons.groupBy("age").agg(
         F.count("age").alias("n"),
         F.min(iso_date("joined_on")).alias("first_joined"),
-        F.sum("salary").alias("salary_sum"),
+        stable_sum("salary").alias("salary_sum"),
         F.max("salary").alias("salary_max"),
-        F.avg("salary").alias("salary_avg"),
+        stable_mean("salary").alias("salary_avg"),
     )
 
 
@@ -146,7 +146,8 @@ AGE_SUMMARY_EXPORT_SQL = r"""
 SELECT age, count(age)::BIGINT AS n,
        min(CASE WHEN regexp_full_match(joined_on, '\d{4}-\d{2}-\d{2}') THEN try_cast(joined_on AS DATE) END)
          AS first_joined,
-       sum(salary) AS salary_sum, max(salary) AS salary_max, avg(salary) AS salary_avg
+       round(sum(salary), 6) AS salary_sum, max(salary) AS salary_max,
+       round(sum(salary), 6) / count(salary) AS salary_avg
 FROM persons GROUP BY age
 """
 

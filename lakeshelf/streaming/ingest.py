@@ -91,6 +91,7 @@ def stream_merchant_day_totals(
     totals = valid.groupBy("company_id", "batch_day").agg(
         F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount_sum")
     )
+    # State keeps the raw running sum; the published total is rounded (see current_totals).
 
     def write_changes(changed: DataFrame, batch_id: int) -> None:
         changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(totals_log)
@@ -109,7 +110,13 @@ def current_totals(spark: SparkSession, totals_log: str) -> DataFrame:
     latest = log.groupBy("company_id", "batch_day").agg(
         F.max_by(F.struct("n", "amount_sum"), "batch_id").alias("_t")
     )
-    return latest.select("company_id", "batch_day", F.col("_t.n").alias("n"), F.col("_t.amount_sum").alias("amount_sum"))
+    return latest.select(
+        "company_id",
+        "batch_day",
+        F.col("_t.n").alias("n"),
+        # Rounded like stable_sum: the running sum's last bits depend on arrival order.
+        F.round(F.col("_t.amount_sum"), 6).alias("amount_sum"),
+    )
 
 
 def stream_documents_to_silver(
