@@ -121,3 +121,27 @@ def test_approx_quantiles_within_rank_tolerance(spark, sf001):
 
 def test_odd_folder_exists(odd):
     assert os.path.isdir(odd)
+
+
+def _centre_gaps(feats, fit):
+    assigned = assign_clusters(feats, fit.centers)
+    means = assigned.groupBy("cluster").agg(
+        F.avg(F.col("features")[0]).alias("x"), F.avg(F.col("features")[1]).alias("y")
+    ).collect()
+    return [max(abs(r.x - fit.centers[r.cluster][0]), abs(r.y - fit.centers[r.cluster][1])) for r in means]
+
+
+def test_converged_centres_are_means_of_their_rows(spark, sf001):
+    rng = np.random.default_rng(3)
+    centres = np.array([[0.2, 0.2], [0.8, 0.3], [0.4, 0.9]])
+    points = np.vstack([c + rng.normal(0, 0.05, size=(40, 2)) for c in centres])
+    planted = spark.createDataFrame([(float(x), float(y)) for x, y in points], "x double, y double").select(
+        F.array("x", "y").alias("features")
+    )
+    fit = fit_kmeans(planted, 3, seed=5)
+    assert fit.rounds < 20
+    assert max(_centre_gaps(planted, fit)) < 1e-4
+    persons = segments.person_features(spark, sf001).select("features")
+    fit = fit_kmeans(persons, 3)
+    if fit.rounds < 20:
+        assert max(_centre_gaps(persons, fit)) < 1e-4
