@@ -74,3 +74,29 @@ def test_struct_udf_equals_native_formula(spark, rows):
     ).collect()
     for r in out:
         assert (r.u is None and r.n is None) or r.u == r.n
+
+
+person_rows = st.lists(
+    st.tuples(
+        st.one_of(st.none(), st.sampled_from(["1", "2", "10"])),
+        st.one_of(st.none(), st.integers(0, 100)),
+        st.one_of(st.none(), st.floats(-10, 30000, allow_nan=False)),
+    ),
+    max_size=30,
+)
+
+
+@SETTINGS
+@given(person_rows, st.integers(0, 80), st.floats(0, 20000, allow_nan=False))
+def test_sql_and_dataframe_forms_agree(spark, rows, min_age, min_salary):
+    from lakeshelf.operators.relational import sql_over_views
+
+    df = spark.createDataFrame(rows, "person_id string, age int, salary double")
+    by_sql = sql_over_views(
+        spark,
+        "SELECT * FROM people WHERE age > ? AND salary > ? AND person_id IS NOT NULL",
+        {"people": df},
+        args=[min_age, min_salary],
+    )
+    by_frame = df.filter((F.col("age") > min_age) & (F.col("salary") > min_salary) & F.col("person_id").isNotNull())
+    assert sorted(map(repr, by_sql.collect())) == sorted(map(repr, by_frame.collect()))
