@@ -511,3 +511,32 @@ SELECT file_day, count(*)::BIGINT AS documents, count(lag)::BIGINT AS late,
        max(lag) AS max_lag_days, avg(lag) AS avg_lag_days
 FROM l GROUP BY file_day
 """
+
+
+def merchant_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchant ids seen under more than one name spelling, with the rows carrying each.
+
+    Documents are first counted per (id, spelling), a partial aggregate; ids with several
+    spellings are then found from those counts, so no id's raw rows meet in one task.
+    """
+    docs = _docs(spark, data_dir).select(
+        F.col("company.company_id").alias("company_id"), F.col("company.company_name").alias("company_name")
+    )
+    spellings = (
+        docs.filter(F.col("company_id").isNotNull() & F.col("company_name").isNotNull())
+        .groupBy("company_id", "company_name")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    variants = spellings.groupBy("company_id").agg(F.count(F.lit(1)).alias("variants")).filter("variants > 1")
+    return spellings.join(variants, "company_id").select("company_id", "company_name", "rows", "variants")
+
+
+MERCHANT_NAME_VARIANTS_SQL = """
+WITH s AS (
+  SELECT company.company_id AS company_id, company.company_name AS company_name, count(*) AS rows
+  FROM bank_docs WHERE company.company_id IS NOT NULL AND company.company_name IS NOT NULL
+  GROUP BY 1, 2
+), v AS (SELECT company_id, count(*) AS variants FROM s GROUP BY 1 HAVING count(*) > 1)
+SELECT s.company_id, s.company_name, s.rows::BIGINT AS rows, v.variants::BIGINT AS variants
+FROM s JOIN v ON s.company_id = v.company_id
+"""

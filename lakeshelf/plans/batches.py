@@ -243,3 +243,30 @@ SELECT file_name, min(batch_day) AS batch_day, sum(copies)::BIGINT AS rows,
        count(*)::BIGINT AS distinct_rows, min(copies)::BIGINT AS deliveries
 FROM r GROUP BY file_name HAVING min(copies) > 1
 """
+
+
+def late_batch_files(spark: SparkSession, data_dir: str, on_time_days: int = 1) -> DataFrame:
+    """Deliveries of batch files that arrived more than ``on_time_days`` after their day.
+
+    One row per delivery (file name and arrival time), with the arrival day, the delay in
+    days and the rows delivered. A batch normally lands the day after its business day.
+    """
+    b = _batches(spark, data_dir)
+    deliveries = b.groupBy("file_name", "loaded_at", "batch_day").agg(F.count(F.lit(1)).alias("rows"))
+    arrived = F.to_date("loaded_at")
+    return (
+        deliveries.withColumn("arrived_on", arrived)
+        .withColumn("delay_days", F.datediff(arrived, F.to_date("batch_day")))
+        .filter(F.col("delay_days") > on_time_days)
+        .select("file_name", "batch_day", "arrived_on", "delay_days", "rows")
+    )
+
+
+LATE_BATCH_FILES_SQL = """
+SELECT file_name, batch_day, CAST(loaded_at AS DATE) AS arrived_on,
+       date_diff('day', CAST(batch_day AS DATE), CAST(loaded_at AS DATE))::INTEGER AS delay_days,
+       count(*)::BIGINT AS rows
+FROM daily_batches
+GROUP BY file_name, loaded_at, batch_day
+HAVING date_diff('day', CAST(batch_day AS DATE), CAST(loaded_at AS DATE)) > 1
+"""

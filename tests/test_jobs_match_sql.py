@@ -61,6 +61,8 @@ CASES = [
     (batches.merchant_day_zero_filled, batches.MERCHANT_DAY_ZERO_FILLED_SQL),
     (batches.redelivered_batch_files, batches.REDELIVERED_BATCH_FILES_SQL),
     (banking.late_document_lag, banking.LATE_DOCUMENT_LAG_SQL),
+    (banking.merchant_name_variants, banking.MERCHANT_NAME_VARIANTS_SQL),
+    (batches.late_batch_files, batches.LATE_BATCH_FILES_SQL),
 ]
 
 
