@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshelf.functions.expressions import stable_sum
@@ -270,3 +270,53 @@ FROM daily_batches
 GROUP BY file_name, loaded_at, batch_day
 HAVING date_diff('day', CAST(batch_day AS DATE), CAST(loaded_at AS DATE)) > 1
 """
+
+
+def payer_concentration(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
+    """Per merchant: payers, total paid, and the share paid by its ``top_n`` largest payers.
+
+    Payments are positive, non-NaN amounts with both ids. Totals per payer are aggregated
+    first; the top payers per merchant come from a ranking window whose filter Spark turns
+    into a group limit applied before the shuffle, so each task sends at most ``top_n``
+    candidates per merchant however many payers a hot merchant has.
+    """
+    b = _batches(spark, data_dir).filter(
+        F.col("company_id").isNotNull()
+        & F.col("person_id").isNotNull()
+        & F.col("amount").isNotNull()
+        & ~F.isnan("amount")
+        & (F.col("amount") > 0)
+    )
+    per_payer = b.groupBy("company_id", "person_id").agg(stable_sum("amount").alias("total"))
+    rank = Window.partitionBy("company_id").orderBy(F.col("total").desc(), F.col("person_id"))
+    top = (
+        per_payer.withColumn("_rank", F.row_number().over(rank))
+        .filter(F.col("_rank") <= top_n)
+        .groupBy("company_id")
+        .agg(stable_sum("total").alias("top_amount"))
+    )
+    summary = per_payer.groupBy("company_id").agg(
+        F.count(F.lit(1)).alias("payers"), stable_sum("total").alias("amount_total")
+    )
+    return summary.join(top, "company_id").select(
+        "company_id",
+        "payers",
+        "amount_total",
+        "top_amount",
+        (F.col("top_amount") / F.col("amount_total")).alias("top_share"),
+    )
+
+
+PAYER_CONCENTRATION_SQL = """
+WITH p AS (
+  SELECT company_id, person_id, round(sum(amount), 6) AS total FROM daily_batches
+  WHERE company_id IS NOT NULL AND person_id IS NOT NULL AND amount IS NOT NULL
+    AND NOT isnan(amount) AND amount > 0
+  GROUP BY 1, 2
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY company_id ORDER BY total DESC, person_id) AS rk FROM p
+), t AS (SELECT company_id, round(sum(total), 6) AS top_amount FROM r WHERE rk <= 10 GROUP BY 1),
+m AS (SELECT company_id, count(*)::BIGINT AS payers, round(sum(total), 6) AS amount_total FROM p GROUP BY 1)
+SELECT m.company_id, m.payers, m.amount_total, t.top_amount, t.top_amount / m.amount_total AS top_share
+FROM m JOIN t ON m.company_id = t.company_id
+"""

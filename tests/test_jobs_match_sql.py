@@ -63,6 +63,7 @@ CASES = [
     (banking.late_document_lag, banking.LATE_DOCUMENT_LAG_SQL),
     (banking.merchant_name_variants, banking.MERCHANT_NAME_VARIANTS_SQL),
     (batches.late_batch_files, batches.LATE_BATCH_FILES_SQL),
+    (batches.payer_concentration, batches.PAYER_CONCENTRATION_SQL),
 ]
 
 
