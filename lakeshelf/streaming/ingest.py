@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lakeshelf.operators.modeling import extract_fact
 from lakeshelf.operators.quality import STRICT, RuleSet
@@ -122,36 +122,55 @@ def current_totals(spark: SparkSession, totals_log: str) -> DataFrame:
 def stream_documents_to_silver(
     spark: SparkSession,
     landing: str,
-    silver: str,
-    quarantine: str | None,
+    table: str,
     checkpoint: str,
     rules: RuleSet = STRICT.transaction,
     fmt: str = "json",
     files_per_trigger: int | None = None,
+    quarantine: bool = True,
 ) -> DataFrame:
-    """Append arriving documents that pass ``rules`` to silver, failing ones to quarantine.
+    """Append arriving documents to a checked-transactions table, partitioned by status.
 
-    Each landed file is taken once; each micro-batch of files commits atomically to each
-    sink. Silver and quarantine are two queries over the same source with their own
-    checkpoints (``<checkpoint>/silver`` and ``<checkpoint>/quarantine``).
+    Rows passing ``rules`` land under ``status=passed`` (the silver transactions); with
+    ``quarantine``, failing rows land under ``status=quarantined`` with the first rule
+    they break. One query reads each landed file once and commits both outcomes of a
+    micro-batch together. Returns the silver rows committed so far.
     """
     docs = _source(spark, landing, schemas.LANDED_DOCUMENT, fmt, files_per_trigger)
-    fact = extract_fact(docs, keep=("source_file",))
-    tagged = fact.withColumn("reason", rules.first_failure())
+    tagged = extract_fact(docs, keep=("source_file",)).withColumn("reason", rules.first_failure())
+    tagged = tagged.withColumn(
+        "status", F.when(F.col("reason").isNull(), F.lit("passed")).otherwise(F.lit("quarantined"))
+    )
+    if not quarantine:
+        tagged = tagged.filter(F.col("status") == "passed")
     _run(
-        tagged.filter(F.col("reason").isNull())
-        .drop("reason")
-        .writeStream.format("parquet")
-        .option("checkpointLocation", f"{checkpoint}/silver")
-        .option("path", silver)
+        tagged.writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint)
+        .option("path", table)
+        .partitionBy("status")
         .outputMode("append")
     )
-    if quarantine:
-        _run(
-            tagged.filter(F.col("reason").isNotNull())
-            .writeStream.format("parquet")
-            .option("checkpointLocation", f"{checkpoint}/quarantine")
-            .option("path", quarantine)
-            .outputMode("append")
-        )
-    return spark.read.parquet(silver).select("person_id", "company_id", "amount", "txn_date", "source_file")
+    return read_checked(spark, table, "passed").drop("reason")
+
+
+CHECKED_TRANSACTIONS = StructType(
+    [
+        schemas.PERSON_STRUCT["person_id"],
+        schemas.COMPANY_STRUCT["company_id"],
+        schemas.TXN_STRUCT["amount"],
+        schemas.TXN_STRUCT["txn_date"],
+        schemas.LANDED_DOCUMENT["source_file"],
+        StructField("reason", StringType()),
+        StructField("status", StringType()),
+    ]
+)
+
+
+def read_checked(spark: SparkSession, table: str, status: str) -> DataFrame:
+    """Committed rows of one status from a checked-transactions table.
+
+    The table root is read (so only batches the sink committed are seen) and pruned to
+    the status partition.
+    """
+    rows = spark.read.schema(CHECKED_TRANSACTIONS).parquet(table).filter(F.col("status") == status)
+    return rows.select("person_id", "company_id", "amount", "txn_date", "source_file", "reason")
