@@ -43,10 +43,10 @@ class Silver:
 
     def read(self, spark: SparkSession) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
         return (
-            read_parquet(spark, self.transactions),
-            read_parquet(spark, self.persons),
-            read_parquet(spark, self.companies),
-            read_parquet(spark, self.risk),
+            read_parquet(spark, self.transactions, schemas.SILVER_TRANSACTION),
+            read_parquet(spark, self.persons, schemas.PERSON_STRUCT),
+            read_parquet(spark, self.companies, schemas.COMPANY_STRUCT),
+            read_parquet(spark, self.risk, schemas.RISK),
         )
 
 

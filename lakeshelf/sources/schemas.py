@@ -114,3 +114,13 @@ DATED_GRADES = T.StructType(
         T.StructField("email", T.StringType()),
     ]
 )
+
+# A silver transaction: the fact of one document.
+SILVER_TRANSACTION = T.StructType(
+    [
+        T.StructField("person_id", T.StringType()),
+        T.StructField("company_id", T.StringType()),
+        T.StructField("amount", T.DoubleType()),
+        T.StructField("txn_date", T.StringType()),
+    ]
+)
