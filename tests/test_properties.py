@@ -100,3 +100,49 @@ def test_sql_and_dataframe_forms_agree(spark, rows, min_age, min_salary):
     )
     by_frame = df.filter((F.col("age") > min_age) & (F.col("salary") > min_salary) & F.col("person_id").isNotNull())
     assert sorted(map(repr, by_sql.collect())) == sorted(map(repr, by_frame.collect()))
+
+
+keys = st.one_of(st.none(), st.sampled_from(["a", "b", "c"]))
+left_rows = st.lists(st.tuples(keys, st.integers(0, 5)), max_size=20)
+right_rows = st.lists(st.tuples(keys, st.integers(0, 5)), max_size=20)
+
+
+@SETTINGS
+@given(left_rows, right_rows, st.sampled_from(["left", "right", "full"]))
+def test_outer_join_equals_native_outer_join(spark, lrows, rrows, how):
+    from lakeshelf.operators.relational import outer_join
+
+    left = spark.createDataFrame(lrows, "lk string, lv int")
+    right = spark.createDataFrame(rrows, "rk string, rv int")
+    ours = outer_join(left, right, "lk", "rk", how)
+    native = left.join(right, left["lk"] == right["rk"], how)
+    assert sorted(map(repr, ours.collect())) == sorted(map(repr, native.collect()))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(keys, st.integers(0, 50), st.integers(0, 9)), max_size=30))
+def test_keep_first_by_equals_brute_force(spark, rows):
+    from lakeshelf.operators.relational import keep_first_by
+
+    # Make the order column unique within each key, so the first row is well defined.
+    seen, unique_rows = set(), []
+    for k, o, v in rows:
+        if (k, o) not in seen:
+            seen.add((k, o))
+            unique_rows.append((k, o, v))
+    df = spark.createDataFrame(unique_rows, "k string, o int, v int")
+    got = {(r.k, r.o, r.v) for r in keep_first_by(df, ["k"], "o").collect()}
+    best = {}
+    for k, o, v in unique_rows:
+        if k not in best or o < best[k][0]:
+            best[k] = (o, v)
+    assert got == {(k, o, v) for k, (o, v) in best.items()}
+
+
+def test_bounded_broadcast_respects_its_bound(spark):
+    from lakeshelf.operators.relational import bounded_broadcast
+
+    df = spark.createDataFrame([(i,) for i in range(5)], "i int")
+    assert bounded_broadcast(df, max_rows=4) is df
+    hinted = bounded_broadcast(df, max_rows=5)
+    assert "broadcast" in hinted._jdf.queryExecution().logical().toString().lower()
