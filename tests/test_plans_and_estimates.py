@@ -145,3 +145,14 @@ def test_converged_centres_are_means_of_their_rows(spark, sf001):
     fit = fit_kmeans(persons, 3)
     if fit.rounds < 20:
         assert max(_centre_gaps(persons, fit)) < 1e-4
+
+
+def test_inertia_curve_costs_equal_recomputed_sums(spark, sf0001):
+    curve = {r.k: r.cost for r in segments.kmeans_inertia_curve(spark, sf0001).collect()}
+    assert sorted(curve) == list(range(2, 9))
+    feats = segments.person_features(spark, sf0001).select("features")
+    pts = np.array([r.features for r in feats.collect()])
+    for k in (2, 5, 8):
+        c = np.array(fit_kmeans(feats, k).centers)
+        d = ((pts[:, None, :] - c[None, :, :]) ** 2).sum(axis=2).min(axis=1).sum()
+        assert math.isclose(curve[k], d, rel_tol=1e-9)
