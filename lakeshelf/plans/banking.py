@@ -215,7 +215,11 @@ def silver_documents_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze documents to silver transactions, persons and companies; returns transactions."""
     root = new_workspace(spark, "silver-docs")
     bronze = land_raw(_docs(spark, data_dir), root, "documents", "json")
-    docs = read_bronze_documents(spark, bronze, "json")
+    # Parse the landed JSON once into a typed columnar copy; the three silver tables then
+    # read only the columns they need instead of each re-parsing every line.
+    parsed = f"{root}/bronze/documents_parsed"
+    write_parquet(read_bronze_documents(spark, bronze, "json"), parsed)
+    docs = read_parquet(spark, parsed, schemas.LANDED_DOCUMENT)
     base = f"{root}/silver"
     write_parquet(silver_transactions(docs, STRICT), f"{base}/transactions")
     write_parquet(silver_persons(docs, STRICT), f"{base}/persons")
