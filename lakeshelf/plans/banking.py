@@ -544,3 +544,39 @@ WITH s AS (
 SELECT s.company_id, s.company_name, s.rows::BIGINT AS rows, v.variants::BIGINT AS variants
 FROM s JOIN v ON s.company_id = v.company_id
 """
+
+
+def person_activity_recency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per payer: first and last transaction day, active days and days since the last one.
+
+    Over strict silver transactions with an ISO transaction date. "Since" is measured to the
+    latest transaction day in the data, found by one global aggregate (a single value
+    reaches the driver). Each payer's days are aggregated with a partial aggregate first.
+    """
+    txn = silver_transactions(_docs(spark, data_dir), STRICT).withColumn("_day", iso_date("txn_date"))
+    dated = txn.filter(F.col("_day").isNotNull())
+    as_of = dated.agg(F.max("_day")).first()[0]
+    per_person = dated.groupBy("person_id").agg(
+        F.min("_day").alias("first_day"),
+        F.max("_day").alias("last_day"),
+        F.countDistinct("_day").alias("active_days"),
+    )
+    return per_person.withColumn(
+        "days_since_last", F.datediff(F.lit(as_of), F.col("last_day"))
+    )
+
+
+PERSON_ACTIVITY_RECENCY_SQL = r"""
+WITH t AS (
+  SELECT person.person_id AS person_id,
+         CASE WHEN regexp_full_match(txn.txn_date, '\d{4}-\d{2}-\d{2}')
+              THEN try_cast(txn.txn_date AS DATE) END AS d
+  FROM bank_docs
+  WHERE person.person_id IS NOT NULL AND company.company_id IS NOT NULL
+    AND txn.amount IS NOT NULL AND NOT isnan(txn.amount)
+    AND txn.amount >= 0 AND txn.amount < 10000
+), dated AS (SELECT * FROM t WHERE d IS NOT NULL)
+SELECT person_id, min(d) AS first_day, max(d) AS last_day, count(DISTINCT d)::BIGINT AS active_days,
+       date_diff('day', max(d), (SELECT max(d) FROM dated))::INTEGER AS days_since_last
+FROM dated GROUP BY person_id
+"""

@@ -64,6 +64,7 @@ CASES = [
     (banking.merchant_name_variants, banking.MERCHANT_NAME_VARIANTS_SQL),
     (batches.late_batch_files, batches.LATE_BATCH_FILES_SQL),
     (batches.payer_concentration, batches.PAYER_CONCENTRATION_SQL),
+    (banking.person_activity_recency, banking.PERSON_ACTIVITY_RECENCY_SQL),
 ]
 
 
