@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from lakeshelf.functions.expressions import iso_date, stable_mean, stable_sum, weighted_score
 from lakeshelf.functions.udfs import emit_records, struct_udf
 from lakeshelf.operators.jsonlines import tag_document_lines
-from lakeshelf.operators.modeling import FLAT_DOCUMENT, dimension_conflicts, extract_fact, lift_nested
+from lakeshelf.operators.modeling import FLAT_DOCUMENT, dimension_conflicts, extract_fact, lift_nested, star_join
 from lakeshelf.operators.quality import COMPLETE_TRANSACTION, RELAXED, STRICT
-from lakeshelf.operators.reports import band_summary, orphan_transactions
+from lakeshelf.operators.reports import band_of, band_summary, orphan_transactions
 from lakeshelf.plans.medallion import (
     add_source_day,
     csv_band_reports,
@@ -580,3 +580,36 @@ SELECT person_id, min(d) AS first_day, max(d) AS last_day, count(DISTINCT d)::BI
        date_diff('day', max(d), (SELECT max(d) FROM dated))::INTEGER AS days_since_last
 FROM dated GROUP BY person_id
 """
+
+
+def band_risk_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per merchant and report band: rows and mean weighted risk, every merchant at once.
+
+    The strict wide table is built without a merchant filter (transactions above 500);
+    rows are tagged with their band and aggregated per (merchant, band) with a partial
+    aggregate, so a hot merchant costs one row per task before the shuffle.
+    """
+    docs = _docs(spark, data_dir)
+    wide = star_join(
+        silver_transactions(docs, STRICT),
+        silver_persons(docs, STRICT),
+        silver_companies(docs, STRICT),
+        silver_risk(_risk(spark, data_dir), STRICT),
+    ).filter(F.col("amount") > 500)
+    tagged = wide.withColumn("report", band_of()).filter(F.col("report").isNotNull())
+    return tagged.groupBy("company_id", "company_name", "report").agg(
+        F.count(F.lit(1)).alias("n"), stable_mean("risk_weighted", 9).alias("risk_avg")
+    )
+
+
+BAND_RISK_BY_MERCHANT_SQL = _silver_cte(
+    "person.person_name IS NOT NULL AND person.salary BETWEEN 0 AND 10000",
+    "txn.amount >= 0 AND txn.amount < 10000",
+    "client_id IS NOT NULL",
+).replace(
+    "FROM wide WHERE amount > 500 AND company_name = 'TIENDAS NUBIA SAC'", "FROM wide WHERE amount > 500"
+) + """
+SELECT company_id, company_name, report, count(*)::BIGINT AS n,
+       round(sum(risk_weighted), 9) / count(risk_weighted) AS risk_avg
+FROM reports GROUP BY company_id, company_name, report
+"""

@@ -65,6 +65,7 @@ CASES = [
     (batches.late_batch_files, batches.LATE_BATCH_FILES_SQL),
     (batches.payer_concentration, batches.PAYER_CONCENTRATION_SQL),
     (banking.person_activity_recency, banking.PERSON_ACTIVITY_RECENCY_SQL),
+    (banking.band_risk_by_merchant, banking.BAND_RISK_BY_MERCHANT_SQL),
 ]
 
 
