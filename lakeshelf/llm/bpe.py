@@ -15,6 +15,7 @@ import heapq
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -59,7 +60,7 @@ class PairIndexEncoder:
         keys = self.left * self.size + self.right
         self.ranks = np.argsort(keys, kind="stable")
         self.keys = keys[self.ranks]
-        letters = _byte_letters()
+        letters = byte_letters()
         self.inner = np.array([vocab[c] for c in letters], np.int32)
         self.final = np.array([vocab[c + suffix] for c in letters], np.int32)
         self.tokens = [b""] * self.size
@@ -172,7 +173,7 @@ class PairIndexEncoder:
         return ids, per_word
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The letter that stands for each byte in byte-level vocabularies.
 
     Visible Latin-1 characters stand for themselves, the other bytes for 256, 257, ...
@@ -182,6 +183,12 @@ def _byte_letters() -> list[str]:
     return [chr(b if b in shown else next(others)) for b in range(256)]
 
 
+@lru_cache(maxsize=1)
+def pair_encoder(vocabulary: str) -> PairIndexEncoder:
+    """One encoder for all tasks that a worker process runs with a vocabulary."""
+    return PairIndexEncoder(vocabulary)
+
+
 def _leftmost(at: np.ndarray, after: np.ndarray) -> np.ndarray:
     """Of sorted positions of a doubled symbol, those that merge from the left without overlap."""
     if len(at) < 2:
@@ -267,7 +274,7 @@ def encode_texts(df: DataFrame, vocabulary: str, key: str = "doc_id", text: str
     """
 
     def encode(batches):
-        for group in _encoded_texts(batches, PairIndexEncoder(vocabulary)):
+        for group in _encoded_texts(batches, pair_encoder(vocabulary)):
             for id_, parts in group:
                 ids = np.concatenate([np.zeros(0, np.int32), *parts]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), pa.array(ids))
@@ -283,7 +290,7 @@ def decode_ids(df: DataFrame, vocabulary: str, key: str = "doc_id", ids: str = "
     """The key and the ``text`` that the ids stand for (null or no ids: empty text)."""
 
     def decode(batches):
-        decoder = Decoder(PairIndexEncoder(vocabulary).tokens)
+        decoder = Decoder(pair_encoder(vocabulary).tokens)
         for batch in batches:
             texts = [
                 decoder.decode(np.array(x.as_py() or [], np.int64)).tobytes()[:-1].decode()
@@ -304,7 +311,7 @@ def token_digests(df: DataFrame, vocabulary: str) -> DataFrame:
     """
 
     def digest(batches):
-        encoder = PairIndexEncoder(vocabulary)
+        encoder = pair_encoder(vocabulary)
         decoder = Decoder(encoder.tokens)
         for group in _encoded_texts(batches, encoder):
             rows = []
