@@ -62,9 +62,11 @@ def duplicate_groups(df: DataFrame, chunk_hash=F.xxhash64) -> DataFrame:
             F.transform(chunks(text), identifier).alias("recipe"),
         )
     )
-    groups = documents.groupBy("recipe").agg(
-        F.count("*").alias("group_size"),
-        F.min(F.struct((-F.col("n_chars")).alias("n"), "doc_id"))["doc_id"].alias("keep_id"),
+    groups = saved(  # read back, so that the join can split the rows of a large group
+        documents.groupBy("recipe").agg(
+            F.count("*").alias("group_size"),
+            F.min(F.struct((-F.col("n_chars")).alias("n"), "doc_id"))["doc_id"].alias("keep_id"),
+        )
     )
     return documents.join(groups, "recipe").select(
         "doc_id",
