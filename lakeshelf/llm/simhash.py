@@ -30,6 +30,8 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 #: Bits that are kept together when partitions are formed.
 GROUP_BITS = 8
+#: Narrower partitions have too few values to tell fingerprints apart.
+MIN_WIDTH = 16
 #: Cost of comparing one candidate, as a share of the cost of moving one probe.
 CANDIDATE_COST = 0.05
 #: A partition value with more fingerprints than this, and than 1/128 of all, is split.
@@ -167,7 +169,7 @@ def partition_plan(shares: np.ndarray, total: int, max_distance: int) -> list[tu
                     probes = sum(math.comb(width, d) for d in range(spent))
                     step = probes + CANDIDATE_COST * total * near[:spent].sum() * bool(spent)
                     part = [(first * GROUP_BITS, width, spent - 1)] if spent else []
-                    if width > 56 or spent > width:
+                    if width > 56 or spent and width < MIN_WIDTH:
                         continue
                     key = (last, used + spent)
                     if key not in best or cost + step < best[key][0]:
