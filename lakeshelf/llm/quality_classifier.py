@@ -26,7 +26,7 @@ TOP_GRADE = 2
 FEATURES = 1 << 18
 MAX_LABELLED = 10_000
 #: Features found in a smaller share of the labelled documents, or in fewer, are left out.
-MIN_SHARE, MIN_DOCUMENTS = 0.005, 5
+MIN_SHARE, MIN_DOCUMENTS = 0.005, 3
 STEPS, RATE, RIDGE = 400, 1.0, 1.0
 KEEP_PROBABILITY = 0.5
 MARKS = b"!%$&#*|.,;:?<>"

@@ -146,10 +146,11 @@ def judged(df: DataFrame) -> DataFrame:
     """All rows of ``df (doc_id, text, lang, source, ...)`` with their counts, ``base_failed``
     and the verdict ``kept``."""
     rows = saved(measured(df))
+    n_words = F.greatest("n_words", F.lit(1))
     per_word = {
-        "symbols_per_word": F.col("n_symbols") / F.col("n_words"),
-        "letters_per_word": F.col("word_chars") / F.col("n_words"),
-        "repeated_lines_per_word": F.col("n_dup_lines") / F.col("n_words"),
+        "symbols_per_word": F.col("n_symbols") / n_words,
+        "letters_per_word": F.col("word_chars") / n_words,
+        "repeated_lines_per_word": F.col("n_dup_lines") / n_words,
     }
     pairs = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), v.alias("value")) for m, v in per_word.items()]))
     values = rows.where("NOT base_failed").select("lang", "source", pairs.alias("m")).select("lang", "source", "m.*")
@@ -169,7 +170,7 @@ def judged(df: DataFrame) -> DataFrame:
     fits = ~F.col("base_failed")
     for name, value in per_word.items():
         low, high = usual[f"{name}_low"], usual[f"{name}_high"]
-        slack = SHORT_TEXT_SLACK * (high - low) / F.sqrt("n_words")
+        slack = SHORT_TEXT_SLACK * (high - low) / F.sqrt(n_words)
         fits = fits & value.between(low - slack, high + slack)
     return out.select("doc_id", *_COUNTS, "base_failed", F.coalesce(fits, F.lit(False)).alias("kept"))
 
