@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeshelf.functions.expressions import weighted_score
+from lakeshelf.workspace import written
 
 PERSON_FIELDS = ("person_id", "person_name", "age", "salary")
 COMPANY_FIELDS = ("company_id", "company_name")
@@ -84,27 +85,25 @@ def star_join(
 ) -> DataFrame:
     """The wide table: transaction ⋈ company ⋈ person ⋈ risk, all inner, exact string ids.
 
-    Every matching combination is a row. The merchant dimension joins first: it is the
-    small side, so Spark broadcasts it when its statistics are under the broadcast
-    threshold, and any filter on it (one merchant) cuts the fact before the shuffle. Person
-    and risk both join on the person id, so the fact is shuffled once on that key and the
-    second join reuses the partitioning. A payer holding a large share of the fact is
-    split across tasks by adaptive skew-join handling.
+    Every matching combination is a row. Persons and their risk are joined first and written,
+    so the fact meets payers in a single join, in which adaptive execution can split a payer
+    with a large share of the fact. The merchant dimension joins before it: Spark broadcasts
+    it while it is small, and a filter on it (one merchant) cuts the fact before the shuffle.
     """
     t = transactions.alias("t")
     c = companies.alias("c")
-    p = persons.alias("p")
-    r = score_risk(risk).alias("r")
+    scored = score_risk(risk)
+    payers = persons.join(scored, persons["person_id"] == scored["client_id"]).drop("client_id")
+    p = written(payers, "payers").alias("p")
     return (
         t.join(c, F.col("t.company_id") == F.col("c.company_id"), "inner")
         .join(p, F.col("t.person_id") == F.col("p.person_id"), "inner")
-        .join(r, F.col("t.person_id") == F.col("r.client_id"), "inner")
         .select(
             F.col("p.person_id").alias("person_id"),
             F.col("p.person_name").alias("person_name"),
             F.col("p.age").alias("age"),
             F.col("p.salary").alias("salary"),
-            F.col("r.risk_weighted").alias("risk_weighted"),
+            F.col("p.risk_weighted").alias("risk_weighted"),
             F.col("c.company_id").alias("company_id"),
             F.col("c.company_name").alias("company_name"),
             F.col("t.amount").alias("amount"),

@@ -91,18 +91,3 @@ def outer_join(
     lonely = lonely.select(*padding, *[lonely[c] for c in right.columns])
     return matched.unionAll(lonely)
 
-
-# Largest row count a side may have to be broadcast by ``bounded_broadcast``.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast if it holds at most ``max_rows`` rows, else unchanged.
-
-    The check reads at most ``max_rows + 1`` rows, so it is cheap however large ``df`` is.
-    Beyond the bound, Spark's own strategy applies (a shuffle join, or a broadcast that
-    adaptive execution chooses from measured sizes).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

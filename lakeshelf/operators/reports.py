@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from lakeshelf.functions.expressions import stable_mean, stable_sum
 from lakeshelf.operators.modeling import WIDE_FIELDS
+from lakeshelf.workspace import written
 
 
 @dataclass(frozen=True)
@@ -109,18 +110,19 @@ def orphan_transactions(
 ) -> DataFrame:
     """Transactions that reach no wide-table row, with the first missing partner.
 
-    ``reason`` is ``no_person``, else ``no_company``, else ``no_risk``. Each dimension is
-    reduced to its distinct keys before the outer joins, so a dimension id with many
-    versions cannot multiply fact rows.
+    ``reason`` is ``no_person``, else ``no_company``, else ``no_risk``. The keys of persons
+    and risk are written as one table and those of merchants as another, each key once, so no
+    version multiplies fact rows and adaptive execution can split hot payers and merchants.
     """
-    pk = persons.select(F.col("person_id").alias("_pk")).distinct().withColumn("_has_p", F.lit(True))
-    ck = companies.select(F.col("company_id").alias("_ck")).distinct().withColumn("_has_c", F.lit(True))
-    rk = risk.select(F.col("client_id").alias("_rk")).distinct().withColumn("_has_r", F.lit(True))
-    flagged = (
-        transactions.join(ck, F.col("company_id") == F.col("_ck"), "left")
-        .join(pk, F.col("person_id") == F.col("_pk"), "left")
-        .join(rk, F.col("person_id") == F.col("_rk"), "left")
+    known = persons.select(F.col("person_id").alias("_pk"), F.lit(1).alias("p"), F.lit(0).alias("r"))
+    rated = risk.select(F.col("client_id").alias("_pk"), F.lit(0).alias("p"), F.lit(1).alias("r"))
+    payers = known.unionByName(rated).groupBy("_pk").agg(
+        F.when(F.max("p") == 1, True).alias("_has_p"), F.when(F.max("r") == 1, True).alias("_has_r")
     )
+    merchants = companies.select(F.col("company_id").alias("_ck"), F.lit(True).alias("_has_c")).distinct()
+    flagged = transactions.join(
+        written(merchants, "merchant-keys"), F.col("company_id") == F.col("_ck"), "left"
+    ).join(written(payers, "payer-keys"), F.col("person_id") == F.col("_pk"), "left")
     reason = (
         F.when(F.col("_has_p").isNull(), F.lit("no_person"))
         .when(F.col("_has_c").isNull(), F.lit("no_company"))

@@ -19,10 +19,7 @@ from lakeshelf.operators.reports import band_of, band_summary, orphan_transactio
 from lakeshelf.plans.medallion import (
     add_source_day,
     csv_band_reports,
-    land_and_refine,
     medallion_reports,
-    read_bronze_documents,
-    read_bronze_risk,
     silver_companies,
     silver_persons,
     silver_risk,
@@ -30,7 +27,8 @@ from lakeshelf.plans.medallion import (
 )
 from lakeshelf.sources import schemas
 from lakeshelf.sources.readers import read_lake_table, read_parquet, read_table, read_uri
-from lakeshelf.sources.writers import land_raw, write_lake_table, write_parquet
+from lakeshelf.sources.writers import write_lake_table, write_parquet
+from lakeshelf.streaming.ingest import read_checked
 from lakeshelf.workspace import new_workspace
 
 # The merchant whose transactions the band reports cover, by exact name.
@@ -200,11 +198,9 @@ READ_LAKE_TABLE_SQL = STRICT_RISK_SQL
 # ---------------------------------------------------------------- silver loads
 
 def silver_risk_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze risk file to the silver risk table under the strict rules."""
-    root = new_workspace(spark, "silver-risk")
-    bronze = land_raw(_risk(spark, data_dir), root, "credit_risk", "csv")
-    path = f"{root}/silver/risk"
-    write_parquet(silver_risk(read_bronze_risk(spark, bronze, "csv"), STRICT), path)
+    """Risk rows to the silver risk table under the strict rules; empty ids are kept."""
+    path = f"{new_workspace(spark, 'silver-risk')}/silver/risk"
+    write_parquet(silver_risk(_risk(spark, data_dir), STRICT), path)
     return read_parquet(spark, path, schemas.RISK)
 
 
@@ -214,12 +210,7 @@ SILVER_RISK_LOAD_SQL = STRICT_RISK_SQL
 def silver_documents_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze documents to silver transactions, persons and companies; returns transactions."""
     root = new_workspace(spark, "silver-docs")
-    bronze = land_raw(_docs(spark, data_dir), root, "documents", "json")
-    # Parse the landed JSON once into a typed columnar copy; the three silver tables then
-    # read only the columns they need instead of each re-parsing every line.
-    parsed = f"{root}/bronze/documents_parsed"
-    write_parquet(read_bronze_documents(spark, bronze, "json"), parsed)
-    docs = read_parquet(spark, parsed, schemas.LANDED_DOCUMENT)
+    docs = _docs(spark, data_dir)
     base = f"{root}/silver"
     write_parquet(silver_transactions(docs, STRICT), f"{base}/transactions")
     write_parquet(silver_persons(docs, STRICT), f"{base}/persons")
@@ -252,7 +243,7 @@ def document_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     checked = f"{root}/checked/transactions"
     write_parquet(tagged, checked, partition_by=["status"])
-    quarantine = read_parquet(spark, f"{checked}/status=quarantined")
+    quarantine = read_checked(spark, checked, "quarantined")
     counts = quarantine.groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
     write_parquet(counts, f"{root}/checked/quarantine_counts")
     return quarantine.select("person_id", "company_id", "amount", "txn_date", "source_file", "reason")
@@ -387,16 +378,15 @@ GROUP BY b.report
 """
 
 
-def _strict_silver(spark: SparkSession, data_dir: str):
-    root = new_workspace(spark, "strict-silver")
-    silver = land_and_refine(spark, _docs(spark, data_dir), _risk(spark, data_dir), root, STRICT)
-    return silver.read(spark)
-
-
 def orphan_transactions_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict silver transactions that reach no wide-table row, with the first missing partner."""
-    txn, persons, companies, risk = _strict_silver(spark, data_dir)
-    return orphan_transactions(txn, persons, companies, risk)
+    docs = _docs(spark, data_dir)
+    return orphan_transactions(
+        silver_transactions(docs, STRICT),
+        silver_persons(docs, STRICT),
+        silver_companies(docs, STRICT),
+        silver_risk(_risk(spark, data_dir), STRICT),
+    )
 
 
 ORPHAN_TRANSACTIONS_SQL = STRICT_SILVER_CTE + """
@@ -442,8 +432,9 @@ def json_lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     root = new_workspace(spark, "json-lines")
     out = f"{root}/landing/checked_lines"
-    write_parquet(tag_document_lines(read_table(spark, data_dir, "doc_lines")), out, partition_by=["status"])
-    stored = read_parquet(spark, f"{out}/status=parsed")
+    tagged = tag_document_lines(read_table(spark, data_dir, "doc_lines"))
+    write_parquet(tagged, out, partition_by=["status"])
+    stored = read_parquet(spark, out, tagged.schema).filter(F.col("status") == "parsed")
     return lift_nested(stored, keep=("file_name", "line_no")).select("file_name", "line_no", *FLAT_DOCUMENT)
 
 
@@ -486,7 +477,7 @@ def late_document_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     in ``YYYY-MM-DD`` form. ``max_lag_days`` and ``avg_lag_days`` cover the late ones.
     """
     docs = add_source_day(_docs(spark, data_dir).select("source_file", F.col("txn.txn_date").alias("txn_date")))
-    lag = F.datediff(F.to_date("file_day"), iso_date("txn_date"))
+    lag = F.datediff(F.try_to_date("file_day"), iso_date("txn_date"))
     late = F.when(lag > 0, lag)
     return (
         docs.groupBy("file_day")

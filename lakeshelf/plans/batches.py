@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshelf.functions.expressions import stable_sum
-from lakeshelf.operators.relational import bounded_broadcast, outer_join, sql_over_views
+from lakeshelf.operators.relational import outer_join, sql_over_views
 from lakeshelf.sources.readers import read_parquet, read_table
 from lakeshelf.sources.writers import write_parquet
-from lakeshelf.workspace import new_workspace
+from lakeshelf.workspace import new_workspace, written
 
 
 def _batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,11 +125,11 @@ def merchant_day_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every merchant paired with every transaction day: the frame of a zero-filled report.
 
     The output is by definition the product of the two lists. The days are reduced to
-    their distinct values first (at most one per calendar day) and broadcast after a
-    bounded size check, so the product is formed map-side next to the merchant list.
+    their distinct values first, at most one per calendar day, and written once, so that
+    Spark sees how small the list is.
     """
     companies = read_table(spark, data_dir, "companies")
-    days = bounded_broadcast(_batches(spark, data_dir).select("batch_day").distinct())
+    days = written(_batches(spark, data_dir).select("batch_day").distinct(), "batch-days")
     return companies.crossJoin(days).select("company_id", "company_name", "batch_day")
 
 
@@ -256,7 +256,7 @@ def late_batch_files(spark: SparkSession, data_dir: str, on_time_days: int = 1)
     arrived = F.to_date("loaded_at")
     return (
         deliveries.withColumn("arrived_on", arrived)
-        .withColumn("delay_days", F.datediff(arrived, F.to_date("batch_day")))
+        .withColumn("delay_days", F.datediff(arrived, F.try_to_date("batch_day")))
         .filter(F.col("delay_days") > on_time_days)
         .select("file_name", "batch_day", "arrived_on", "delay_days", "rows")
     )

@@ -25,11 +25,14 @@ from lakeshelf.operators.modeling import (
     star_join,
 )
 from lakeshelf.operators.quality import STRICT, Profile
-from lakeshelf.operators.relational import bounded_broadcast
 from lakeshelf.operators.reports import REPORT_FIELDS, REPORT_SCHEMA, band_reports, report_base
 from lakeshelf.sources import schemas
 from lakeshelf.sources.readers import read_delimited, read_json_lines, read_parquet
 from lakeshelf.sources.writers import land_raw, write_delimited, write_parquet
+from lakeshelf.workspace import written
+
+#: Stands for null in text reports, where empty text stays empty.
+NULL_TEXT = r"\N"
 
 
 @dataclass(frozen=True)
@@ -122,13 +125,12 @@ def land_and_refine(
 
 
 def merchant_rows(companies: DataFrame, merchant: str) -> DataFrame:
-    """The merchant dimension cut to one merchant name, broadcast when its size allows.
+    """The merchant dimension cut to one merchant name, written so that Spark sees its size.
 
-    All fact rows that survive the merchant filter share these few ids, so a shuffle join
-    on the merchant id would send them all to one task; broadcasting the cut dimension
-    filters the fact where it lies instead.
+    All fact rows that survive the merchant filter share these few ids. Spark broadcasts the
+    short list, which filters the fact where it lies instead of sending them to one task.
     """
-    return bounded_broadcast(companies.filter(F.col("company_name") == F.lit(merchant)))
+    return written(companies.filter(F.col("company_name") == F.lit(merchant)), "merchant")
 
 
 def gold_band_reports(
@@ -143,7 +145,9 @@ def gold_band_reports(
 def read_reports(spark: SparkSession, path: str, fmt: str = "parquet", encoding: str = "UTF-8") -> DataFrame:
     """Band reports written partitioned by ``report``, columns in report order."""
     if fmt == "csv":
-        df = read_delimited(spark, path, schema=REPORT_SCHEMA, sep="|", encoding=encoding)
+        df = read_delimited(
+            spark, path, schema=REPORT_SCHEMA, sep="|", encoding=encoding, null_value=NULL_TEXT
+        )
     else:
         df = read_parquet(spark, path, REPORT_SCHEMA)
     return df.select(*REPORT_FIELDS)
@@ -188,7 +192,9 @@ def csv_band_reports(
     wide = star_join(txn, persons, merchant_rows(companies, merchant), scored)
     reports = band_reports(report_base(wide, merchant))
     out = f"{root.rstrip('/')}/gold/band_reports_text"
-    write_delimited(reports, out, sep="|", encoding=encoding, partition_by=["report"])
+    write_delimited(
+        reports, out, sep="|", encoding=encoding, partition_by=["report"], null_value=NULL_TEXT
+    )
     return read_reports(spark, out, fmt="csv", encoding=encoding)
 
 

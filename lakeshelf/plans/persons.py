@@ -137,9 +137,9 @@ def age_summary_export(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = read_parquet(spark, parquet_path)
     write_delimited(stored, text_path, sep="|")
     write_lake_table(stored, lake_path)
-    # The three copies hold the same rows; the text copy is returned because its round
-    # trip (dates and doubles through text) is the one most likely to lose information.
-    return read_delimited(spark, text_path, schema=AGE_SUMMARY_SCHEMA, sep="|")
+    text = read_delimited(spark, text_path, schema=AGE_SUMMARY_SCHEMA, sep="|")
+    # Each copy is read back. Equal copies make one row per age; a copy that differs shows.
+    return text.union(read_parquet(spark, lake_path)).union(stored).distinct()
 
 
 AGE_SUMMARY_EXPORT_SQL = r"""

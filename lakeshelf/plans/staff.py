@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshelf.functions.expressions import whole_number
-from lakeshelf.operators.relational import bounded_broadcast, keep_first_by
+from lakeshelf.operators.relational import keep_first_by
 from lakeshelf.sources.readers import read_table
 
 EMPLOYEE_COLUMNS = "emp_id, name, superior_emp_id, year_joined, emp_dept_id, gender, salary"
@@ -93,11 +93,10 @@ ORDER BY salary_sum NULLS FIRST, emp_dept_id NULLS FIRST
 def join_employee_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees with their department; a text id that is not a whole number matches nothing.
 
-    The department list is broadcast after a bounded size check; a longer list takes a
-    shuffle join instead.
+    Spark broadcasts the department list while its files are small.
     """
     e = _employees(spark, data_dir)
-    d = bounded_broadcast(_departments(spark, data_dir))
+    d = _departments(spark, data_dir)
     return e.join(d, whole_number(e["emp_dept_id"]) == d["dept_id"], "inner").select(
         *[e[c] for c in e.columns], d["dept_name"], d["dept_id"]
     )

@@ -29,6 +29,7 @@ def read_delimited(
     date_format: str | None = None,
     quote: str = '"',
     with_file_name: bool = False,
+    null_value: str | None = None,
 ) -> DataFrame:
     """Headed delimited text.
 
@@ -41,6 +42,8 @@ def read_delimited(
     reader = reader.option("quote", quote).option("mode", "PERMISSIVE")
     if date_format:
         reader = reader.option("dateFormat", date_format)
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
     if schema is not None:
         reader = reader.schema(schema)
     elif infer:

@@ -21,8 +21,12 @@ def write_delimited(
     partition_by: list[str] | None = None,
     quote_all: bool = False,
     date_format: str | None = None,
+    null_value: str | None = None,
 ) -> None:
-    """Headed delimited text. Leading and trailing spaces in text are kept."""
+    """Headed delimited text. Leading and trailing spaces in text are kept.
+
+    With ``null_value`` nulls are written as that text, which keeps them apart from empty text.
+    """
     writer = (
         df.write.mode(mode)
         .option("header", True)
@@ -35,6 +39,8 @@ def write_delimited(
         writer = writer.option("quoteAll", True)
     if date_format:
         writer = writer.option("dateFormat", date_format)
+    if null_value is not None:
+        writer = writer.option("nullValue", null_value)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
@@ -95,24 +101,12 @@ def replace_lake_table(df: DataFrame, path: str, staging: str, fmt: str = "parqu
         remove_own_folder(spark, staging)
 
 
-def spread_narrow(df: DataFrame) -> DataFrame:
-    """``df`` spread over the cluster's cores when it arrives in fewer partitions.
-
-    Input made of one unsplittable file is read by one task, and everything written from
-    it inherits that width. Real inputs of many files are left as they are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def land_raw(df: DataFrame, root: str, entity: str, fmt: str = "parquet") -> str:
     """Land records unchanged under ``<root>/bronze/<entity>`` and return that path.
 
     ``fmt`` is ``parquet`` (columnar copy, the default), ``json`` (JSON Lines, nested
-    records kept) or ``csv`` (flat records, headed comma text). The landed copy is
-    written at least as wide as the cluster, so every later stage reads it in parallel.
+    records kept) or ``csv`` (flat records, headed comma text).
     """
-    df = spread_narrow(df)
     path = f"{root.rstrip('/')}/bronze/{entity}"
     if fmt == "json":
         df.write.mode("overwrite").option("ignoreNullFields", True).json(path)

@@ -38,20 +38,22 @@ def _run(writer) -> None:
         raise RuntimeError(str(exc))
 
 
-def arrived_batches(
-    spark: SparkSession, landing: str, fmt: str = "parquet", files_per_trigger: int | None = None,
-    late_arrival: str = "7 days",
-) -> DataFrame:
-    """Batch rows as they arrive, a redelivered file's rows counted once.
+def _not_yet_loaded(rows: DataFrame, record: str, batch_id: int) -> DataFrame:
+    """A micro-batch's rows, each once, without files that an earlier micro-batch loaded.
 
-    Rows identical in every column are dropped after the first; the de-duplication state
-    is keyed by the arrival time ``loaded_at`` and evicted once arrivals are more than
-    ``late_arrival`` past it, so state stays bounded however long the stream runs. Late
-    *business* days (``batch_day`` long before ``loaded_at``) are not late arrivals and
-    are never dropped.
+    ``record`` holds the names of loaded files by micro-batch; names of this and later ones
+    are ignored, so a replayed micro-batch sees what it saw the first time.
     """
-    rows = _source(spark, landing, schemas.ARRIVED_BATCH, fmt, files_per_trigger)
-    return rows.withWatermark("loaded_at", late_arrival).dropDuplicates(list(schemas.ARRIVED_BATCH.fieldNames()))
+    rows = rows.dropDuplicates()
+    if not batch_id:
+        return rows
+    loaded = rows.sparkSession.read.schema("file_name string, batch_id bigint").parquet(record)
+    earlier = loaded.filter(F.col("batch_id") < batch_id).select("file_name")
+    return rows.join(earlier, "file_name", "left_anti")
+
+
+def _record_files(rows: DataFrame, record: str, batch_id: int) -> None:
+    rows.select("file_name").distinct().write.mode("overwrite").parquet(f"{record}/batch_id={batch_id}")
 
 
 def stream_batches_to_days(
@@ -60,63 +62,74 @@ def stream_batches_to_days(
 ) -> DataFrame:
     """Append arriving batch files to a ``batch_day``-partitioned Parquet table.
 
-    Returns the table's committed contents after consuming everything that has arrived.
+    A file counts once, however late it or a second delivery of it arrives: the names of
+    loaded files are recorded next to the checkpoint. Each micro-batch has its own partition
+    below the day, which a replay replaces. Returns the table after everything has arrived.
     """
-    rows = arrived_batches(spark, landing, fmt, files_per_trigger).select(*BATCH_OUTPUT)
-    _run(
-        rows.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .option("path", table)
-        .partitionBy("batch_day")
-        .outputMode("append")
-    )
+    record = f"{checkpoint}-files"
+
+    def load(rows: DataFrame, batch_id: int) -> None:
+        new = _not_yet_loaded(rows, record, batch_id).select(*BATCH_OUTPUT)
+        (
+            new.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_day", "batch_id")
+            .parquet(table)
+        )
+        _record_files(rows, record, batch_id)
+
+    source = _source(spark, landing, schemas.ARRIVED_BATCH, fmt, files_per_trigger)
+    _run(source.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint))
     # Read with the declared types: partition inference would turn the day folders into dates.
     stored = StructType([schemas.ARRIVED_BATCH[c] for c in BATCH_OUTPUT])
-    return spark.read.schema(stored).parquet(table).select(*BATCH_OUTPUT)
+    return spark.read.schema(stored.add("batch_id", "long")).parquet(table).select(*BATCH_OUTPUT)
+
+
+_TOTALS = "company_id string, batch_day string, n bigint, amount_sum double, batch_id bigint"
 
 
 def stream_merchant_day_totals(
-    spark: SparkSession, landing: str, totals_log: str, checkpoint: str, fmt: str = "parquet",
+    spark: SparkSession, landing: str, totals: str, checkpoint: str, fmt: str = "parquet",
     files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Running per-merchant, per-day count and total of valid batch rows.
 
-    The aggregate state (one entry per merchant and day) lives in the checkpoint. Each
-    micro-batch writes the totals it changed, tagged with its batch id, to ``totals_log``;
-    the current totals are the latest entry per key. A late file simply updates its own
-    day. Replaying a micro-batch rewrites identical entries, so the result is unchanged.
+    Each micro-batch adds its new files' rows to the totals before it and writes the result as
+    the next version, one row per merchant and day, so a late file updates its own day and a
+    reader needs the last version alone. A replay rewrites its own version.
     """
-    rows = arrived_batches(spark, landing, fmt, files_per_trigger)
-    valid = rows.filter(F.col("company_id").isNotNull() & F.col("amount").isNotNull() & ~F.isnan("amount"))
-    totals = valid.groupBy("company_id", "batch_day").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount_sum")
-    )
-    # State keeps the raw running sum; the published total is rounded (see current_totals).
-
-    def write_changes(changed: DataFrame, batch_id: int) -> None:
-        changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(totals_log)
-
-    _run(
-        totals.writeStream.foreachBatch(write_changes)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("update")
-    )
-    return current_totals(spark, totals_log)
-
-
-def current_totals(spark: SparkSession, totals_log: str) -> DataFrame:
-    """Latest totals per merchant and day from the change log."""
-    log = spark.read.parquet(totals_log)
-    latest = log.groupBy("company_id", "batch_day").agg(
-        F.max_by(F.struct("n", "amount_sum"), "batch_id").alias("_t")
-    )
-    return latest.select(
-        "company_id",
-        "batch_day",
-        F.col("_t.n").alias("n"),
-        # Rounded like stable_sum: the running sum's last bits depend on arrival order.
-        F.round(F.col("_t.amount_sum"), 6).alias("amount_sum"),
-    )
+    record = f"{checkpoint}-files"
+
+    def add(rows: DataFrame, batch_id: int) -> None:
+        new = _not_yet_loaded(rows, record, batch_id)
+        valid = new.filter(F.col("company_id").isNotNull() & F.col("amount").isNotNull() & ~F.isnan("amount"))
+        changed = valid.groupBy("company_id", "batch_day").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount_sum")
+        )
+        if batch_id:
+            changed = changed.unionByName(_version(spark, totals, batch_id - 1))
+        merged = changed.groupBy("company_id", "batch_day").agg(
+            F.sum("n").alias("n"), F.sum("amount_sum").alias("amount_sum")
+        )
+        merged.write.mode("overwrite").parquet(f"{totals}/batch_id={batch_id}")
+        _record_files(rows, record, batch_id)
+
+    source = _source(spark, landing, schemas.ARRIVED_BATCH, fmt, files_per_trigger)
+    _run(source.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint))
+    return current_totals(spark, totals)
+
+
+def _version(spark: SparkSession, totals: str, batch_id: int) -> DataFrame:
+    stored = spark.read.schema(_TOTALS).parquet(totals)
+    return stored.filter(F.col("batch_id") == batch_id).drop("batch_id")
+
+
+def current_totals(spark: SparkSession, totals: str) -> DataFrame:
+    """The last version of the totals per merchant and day."""
+    last = spark.read.schema(_TOTALS).parquet(totals).agg(F.max("batch_id")).head()[0]
+    # Rounded like stable_sum: the running sum's last bits depend on arrival order.
+    return _version(spark, totals, last).withColumn("amount_sum", F.round("amount_sum", 6))
 
 
 def stream_documents_to_silver(

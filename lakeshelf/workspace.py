@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -34,6 +34,18 @@ def new_workspace(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/lakeshelf/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once as Parquet in a folder of its own and read back.
+
+    Later stages then know its size, can split its hot keys in a join, and do not compute it
+    again when an executor is lost.
+    """
+    spark = df.sparkSession
+    path = new_workspace(spark, job)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def _filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

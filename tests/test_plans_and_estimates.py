@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import os
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -116,11 +115,7 @@ def test_approx_quantiles_within_rank_tolerance(spark, sf001):
         assert r.n == n
         for q, v in ((0.5, r.p50), (0.9, r.p90)):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
-            assert ranks and min(abs(rk - q * n) for rk in ranks) <= max(1.0, 0.01 * n) + 1
-
-
-def test_odd_folder_exists(odd):
-    assert os.path.isdir(odd)
+            assert ranks and min(abs(rk - q * n) for rk in ranks) <= max(1.0, 0.01 * n)
 
 
 def _centre_gaps(feats, fit):

@@ -42,7 +42,7 @@ def test_quarantine_and_silver_partition_the_input(spark, rows):
     df = spark.createDataFrame(rows, TXN)
     passing, failing = STRICT.transaction.split(df)
     assert passing.count() + failing.count() == len(rows)
-    assert passing.join(failing.drop("reason"), passing.columns, "left_semi").count() <= passing.count()
+    assert STRICT.transaction.split(passing)[1].count() == 0
 
 
 @SETTINGS
@@ -139,10 +139,3 @@ def test_keep_first_by_equals_brute_force(spark, rows):
     assert got == {(k, o, v) for k, (o, v) in best.items()}
 
 
-def test_bounded_broadcast_respects_its_bound(spark):
-    from lakeshelf.operators.relational import bounded_broadcast
-
-    df = spark.createDataFrame([(i,) for i in range(5)], "i int")
-    assert bounded_broadcast(df, max_rows=4) is df
-    hinted = bounded_broadcast(df, max_rows=5)
-    assert "broadcast" in hinted._jdf.queryExecution().logical().toString().lower()

@@ -137,12 +137,6 @@ def test_age_sixty_never_reaches_report_three(spark):
     assert STRICT.person.apply(extract_persons(docs)).count() == 0
 
 
-def test_null_group_counts_zero(spark):
-    df = spark.createDataFrame([(None, 1), (None, 2), ("x", 3)], "k string, v int")
-    got = {r.k: r.n for r in df.groupBy("k").agg(F.count("k").alias("n")).collect()}
-    assert got == {None: 0, "x": 1}
-
-
 def test_string_id_compared_as_number(spark):
     df = spark.createDataFrame([("10",), ("3",), ("x",), ("07",), (None,)], "id string")
     kept = sorted(r.id for r in df.filter(whole_number("id") > 3).collect())
