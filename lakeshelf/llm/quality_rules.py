@@ -12,6 +12,9 @@ Null languages and sources are groups of their own. Null text has no words.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -155,18 +158,19 @@ def judged(df: DataFrame) -> DataFrame:
     pairs = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), v.alias("value")) for m, v in per_word.items()]))
     values = rows.where("NOT base_failed").select("lang", "source", pairs.alias("m")).select("lang", "source", "m.*")
     ranges = saved(limits(sketches(values)))
+    sides = [c for c in ranges.columns if c.endswith(("_low", "_high"))]
     out = rows
-    for level, keys in ((0, ("lang", "source")), (1, ("lang",)), (2, ())):
-        mine = ranges.where(F.col("level") == level)
-        mine = mine.select(
-            *[F.col(k).alias(f"group_{k}") for k in keys],
-            F.struct(*[c for c in ranges.columns if c.endswith(("_low", "_high"))]).alias(f"range_{level}"),
+    for level, keys in ((0, ("lang", "source")), (1, ("lang",))):
+        mine = ranges.where(F.col("level") == level).select(
+            *[F.col(k).alias(f"group_{k}") for k in keys], F.struct(*sides).alias(f"range_{level}")
         )
-        match = F.lit(True)
-        for key in keys:
-            match = match & F.col(key).eqNullSafe(F.col(f"group_{key}"))
+        match = reduce(and_, [F.col(k).eqNullSafe(F.col(f"group_{k}")) for k in keys])
         out = out.join(mine, match, "left").drop(*[f"group_{k}" for k in keys])
-    usual = F.coalesce("range_0", "range_1", "range_2")
+    overall = ranges.where("level = 2").select(*sides).head()  # one row at most
+    if overall is None:  # no text passes the base rule
+        overall = dict.fromkeys(sides, 0.0)
+    everywhere = F.struct(*[F.lit(overall[side]).alias(side) for side in sides])
+    usual = F.coalesce("range_0", "range_1", everywhere)
     fits = ~F.col("base_failed")
     for name, value in per_word.items():
         low, high = usual[f"{name}_low"], usual[f"{name}_high"]
