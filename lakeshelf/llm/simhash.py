@@ -178,7 +178,7 @@ def partition_plan(shares: np.ndarray, total: int, max_distance: int) -> list[tu
 
 
 def _probes(
-    values: np.ndarray, plan: list[tuple[int, int, int]], hot: dict[int, int]
+    values: np.ndarray, plan: list[tuple[int, int, int]]
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """(keys, whether the key is the fingerprint's own, row numbers) for each partition."""
     rows = np.arange(len(values))
@@ -208,7 +208,7 @@ def links(points: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     def own_keys(batches):
         for batch in batches:
             values = _reordered(batch.column(0).to_numpy(), order)
-            for keys, own, _ in _probes(values, [(a, w, 0) for a, w, _ in plan], {}):
+            for keys, own, _ in _probes(values, [(a, w, 0) for a, w, _ in plan]):
                 yield pa.RecordBatch.from_arrays([pa.array(keys[own])], ["key"])
 
     crowded = (
@@ -221,7 +221,7 @@ def links(points: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
         for batch in batches:
             values = _reordered(batch.column(0).to_numpy(), order)
             ids = batch.column(1).to_numpy()
-            for keys, own, rows in _probes(values, plan, hot):
+            for keys, own, rows in _probes(values, plan):
                 cells = np.zeros(len(rows), np.int64)
                 if hot and (split := np.isin(keys, list(hot))).any():
                     keys, own, rows, cells = _dealt(keys, own, rows, split, hot)
