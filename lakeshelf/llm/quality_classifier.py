@@ -2,7 +2,9 @@
 
 A cumulative-link model: one weight for each hashed text feature, shared by all grades, and
 ordered thresholds between the grades. It gives an expected grade and the probability of the
-top grade, by which documents are selected. Grades follow from the labels: 2 for good and
+top grade, by which documents are selected. Features count by the evidence for them: each is
+scaled by how much more often it occurs on one side of the top grade than on the other, so
+that a few telling words outweigh the many neutral ones of a long text. Grades follow from the labels: 2 for good and
 harmless texts, 1 where either fault is found, 0 for both.
 
 The model is fitted on ``MAX_LABELLED`` labelled documents at most, those with the smallest
@@ -13,6 +15,7 @@ ignored; without any label every other text is kept.
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
@@ -26,10 +29,12 @@ TOP_GRADE = 2
 FEATURES = 1 << 18
 MAX_LABELLED = 10_000
 #: Features found in a smaller share of the labelled documents, or in fewer, are left out.
-MIN_SHARE, MIN_DOCUMENTS = 0.005, 3
+MIN_SHARE, MIN_DOCUMENTS = 0.002, 3
 STEPS, RATE, RIDGE = 400, 1.0, 1.0
 KEEP_PROBABILITY = 0.5
 MARKS = b"!%$&#*|.,;:?<>"
+#: Bytes of a word stem, and how many different words of a text must share one to be noted.
+STEM_BYTES, STEM_SHARED_BY = 5, (2, 3, 5)
 MAX_REMEMBERED = 300_000
 
 
@@ -67,7 +72,8 @@ class WordFeatures(dict):
 
 
 def text_features(data: bytes, words: WordFeatures) -> set[int]:
-    """The features of a whole text, each once: those of its words, and how much it repeats."""
+    """The features of a whole text, each once: those of its words, the stems that several of
+    its words share, and how much it repeats."""
     different, total, repeated = set(), 0, 0
     for part in slices(data):
         found = part.split()
@@ -79,11 +85,24 @@ def text_features(data: bytes, words: WordFeatures) -> set[int]:
     if len(words) > MAX_REMEMBERED:
         words.clear()
     features = set().union(*map(words.__getitem__, different))
+    bare = {word.rstrip(MARKS).lower() for word in different}
+    stems = Counter(word[:STEM_BYTES] for word in bare if len(word) > STEM_BYTES)
+    for stem, shared in stems.items():
+        if shared >= STEM_SHARED_BY[0]:
+            features.update(_hashed(b"\0stem %d " % n + stem) for n in STEM_SHARED_BY if shared >= n)
     features.add(_hashed(b"\0again %d" % (10 * (total - len(different)) // total)))
     features.add(_hashed(b"\0doubled %d" % (10 * repeated // total)))
     return features
 
 
+def _evidence(features: np.ndarray, in_top: np.ndarray, top: np.ndarray, n: int) -> np.ndarray:
+    """How far each feature's share of top-grade texts is from that of the others, as the size
+    of the logarithm of their ratio."""
+    inside, outside = np.bincount(features, in_top, n), np.bincount(features, ~in_top, n)
+    ratio = (inside + 0.5) / (top.sum() + 1) / ((outside + 0.5) / ((~top).sum() + 1))
+    return np.abs(np.log(ratio))
+
+
 def fit(rows: list[tuple[int, np.ndarray]]) -> Model:
     """Fit weights and thresholds to (grade, features) by adaptive gradient descent."""
     weights, thresholds = np.zeros(FEATURES), np.full(TOP_GRADE, -30.0)
@@ -96,24 +115,25 @@ def fit(rows: list[tuple[int, np.ndarray]]) -> Model:
     common = documents >= max(MIN_DOCUMENTS, MIN_SHARE * len(rows))
     owner, features = owner[common[features]], features[common[features]]
     names, features = np.unique(features, return_inverse=True)
+    scale = _evidence(features, grades[owner] == TOP_GRADE, grades == TOP_GRADE, len(names))
 
     n, w, cuts = len(rows), np.zeros(len(names)), np.linspace(-2, 0, TOP_GRADE)
     moved_w, moved_cuts = np.full(len(names), 1e-8), np.full(TOP_GRADE, 1e-8)
     for _ in range(STEPS):
-        score = np.bincount(owner, w[features], n)
+        score = np.bincount(owner, (w * scale)[features], n)
         below = _logistic(np.append(cuts, np.inf)[grades] - score)
         below[grades == TOP_GRADE] = 1
         under = _logistic(np.insert(cuts, 0, -np.inf)[grades] - score)
         under[grades == 0] = 0
         chance = np.maximum(below - under, 1e-9)
-        slope = np.bincount(features, (1 - below - under)[owner], len(names)) / n + RIDGE * w / n
+        slope = (scale * np.bincount(features, (1 - below - under)[owner], len(names)) + RIDGE * w) / n
         up, down = below * (1 - below) / chance, under * (1 - under) / chance
         pull = np.array([down[grades == k + 1].sum() - up[grades == k].sum() for k in range(TOP_GRADE)]) / n
         moved_w += slope**2
         moved_cuts += pull**2
         w -= RATE * slope / np.sqrt(moved_w)
         cuts = np.sort(cuts - RATE * pull / np.sqrt(moved_cuts))
-    weights[names] = w
+    weights[names] = w * scale
     return Model(weights, cuts)
 
 

@@ -316,15 +316,16 @@ def test_languages_are_told_apart_on_held_out_texts(spark, sf001, nothing):
     assert {r.lang_pred for r in language_id.predicted(odd, model).collect()} == {"und"}
 
 
-def test_grades_find_faulty_held_out_texts(spark, sf001, nothing):
-    documents = spark.read.parquet(f"{sf001}/documents.parquet")
-    labels = spark.read.parquet(f"{sf001}/labels.parquet")
+def test_grades_find_faulty_held_out_texts(spark, data_root, nothing):
+    documents = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
+    labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
     held_out = F.col("doc_id") % 4 == 0
     model = quality_classifier.train(documents, labels.where(~held_out))
     rows = quality_classifier.graded(documents, model).join(labels.where(held_out), "doc_id").collect()
     clean = [r.kept for r in rows if r.quality and not r.toxic]
     junk = [r.kept for r in rows if not r.quality]
-    assert np.mean(clean) > 0.95 and np.mean(junk) < 0.4
+    toxic = [r.kept for r in rows if r.toxic]
+    assert np.mean(clean) > 0.98 and np.mean(junk) < 0.1 and np.mean(toxic) < 0.1
     assert all(0 <= r.expected_grade <= 2 and 0 <= r.top_probability <= 1 for r in rows)
     empty = quality_classifier.train(nothing, labels)
     odd = spark.createDataFrame([(1, None), (2, "a text")], "doc_id long, text string")
