@@ -41,6 +41,12 @@ def iso_date(column: str | Column) -> Column:
     return F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
 
 
+def day_from_text(column: str | Column) -> Column:
+    """``YYYY-MM-DD`` or ``dd/MM/yyyy`` text as a date; any other form, and null, give null."""
+    c = F.col(column) if isinstance(column, str) else column
+    return F.coalesce(iso_date(c), F.when(c.rlike(r"^\d{2}/\d{2}/\d{4}$"), F.try_to_date(c, "dd/MM/yyyy")))
+
+
 def stable_sum(column: str | Column, digits: int = 6) -> Column:
     """Aggregate: the sum rounded to ``digits`` decimals.
 

@@ -1,12 +1,13 @@
-"""Parameterised SQL extracts over typed text."""
+"""Extracts from text files: parameterised SQL over typed text, and JSON of unknown schema."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeshelf.operators.relational import sql_over_views
 from lakeshelf.sources import schemas
-from lakeshelf.sources.readers import read_delimited
+from lakeshelf.sources.readers import read_delimited, read_json_lines
 from lakeshelf.sources.writers import write_delimited
 
 LARGE_AMOUNTS = """
@@ -32,3 +33,21 @@ def amount_extract(
     return read_delimited(
         spark, out, schema="person_id string, company_id string, amount double, txn_date string", sep="|"
     )
+
+
+def inferred_documents(spark: SparkSession, path: str) -> DataFrame:
+    """The fields of nested JSON documents as columns, with types inferred from all documents.
+
+    A field that no document has is null under its declared type.
+    """
+    docs = read_json_lines(spark, path)
+    columns = []
+    for struct in schemas.DOCUMENT:
+        inferred = docs.schema[struct.name].dataType if struct.name in docs.columns else None
+        for field in struct.dataType:
+            if field.name in getattr(inferred, "names", ()):
+                columns.append(F.col(f"{struct.name}.{field.name}").alias(field.name))
+            else:
+                kind = "bigint" if field.dataType.typeName() == "integer" else field.dataType
+                columns.append(F.lit(None).cast(kind).alias(field.name))
+    return docs.select(*columns)

@@ -123,6 +123,40 @@ def mask_condition() -> Column:
     return (F.col("age") > 30) & (F.col("salary") > 1000)
 
 
+def load_by_month(spark: SparkSession, batches: DataFrame, staging: str, landing: str) -> list[tuple]:
+    """Load month after month through one staging table into a day-partitioned table.
+
+    The staging table is emptied before each month. Returns ``(month, staged rows, staged
+    days, landed rows so far)`` for each, a list as long as the calendar.
+    """
+    month = F.substring("batch_day", 1, 7)
+    loads = []
+    for (name,) in batches.where("batch_day IS NOT NULL").select(month).distinct().orderBy(month).collect():
+        tables.truncate_reload(batches.where(month == name), staging)
+        staged = tables.refresh(spark, staging)
+        tables.append_partitions(staged, landing)
+        counts = staged.agg(F.count(F.lit(1)), F.count_distinct("batch_day")).head()
+        loads.append((name, *counts, spark.table(landing).count()))
+    return loads
+
+
+def staging_truncate_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions loaded month by month through one text staging table, with row counts."""
+    db, root = scratch_database(spark, "staged-months")
+    tables.text_table(spark, f"{db}.staging", schemas.DATED_BATCH, f"{root}/staging")
+    landing = day_partitioned_table(spark, f"{db}.daily_txn")
+    batches = read_table(spark, data_dir, "daily_batches").select(*schemas.DATED_BATCH.names)
+    loads = load_by_month(spark, batches, f"{db}.staging", landing)
+    return spark.createDataFrame(loads, "month string, staged_rows bigint, staged_days bigint, landed_rows bigint")
+
+
+STAGING_TRUNCATE_RELOAD_SQL = """
+SELECT batch_day[1:7] AS month, count(*)::BIGINT AS staged_rows, count(DISTINCT batch_day)::BIGINT AS staged_days,
+       (sum(count(*)) OVER (ORDER BY batch_day[1:7]))::BIGINT AS landed_rows
+FROM daily_batches WHERE batch_day IS NOT NULL GROUP BY batch_day[1:7]
+"""
+
+
 # Constants written over the phone and e-mail of masked persons.
 MASK_VALUES = {"phone": "999999999", "email": "DUMMY@GMAIL.COM"}
 

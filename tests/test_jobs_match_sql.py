@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows
-from lakeshelf.plans import banking, batches, grades, maintenance, persons, segments, staff
+from lakeshelf.plans import banking, batches, grades, history, maintenance, persons, segments, staff
 
 CASES = [
     (banking.medallion_strict_reports, banking.MEDALLION_STRICT_REPORTS_SQL),
@@ -66,6 +66,10 @@ CASES = [
     (batches.payer_concentration, batches.PAYER_CONCENTRATION_SQL),
     (banking.person_activity_recency, banking.PERSON_ACTIVITY_RECENCY_SQL),
     (banking.band_risk_by_merchant, banking.BAND_RISK_BY_MERCHANT_SQL),
+    (history.person_history, history.PERSON_HISTORY_SQL),
+    (history.transaction_payer_as_of, history.TRANSACTION_PAYER_AS_OF_SQL),
+    (history.conformed_transactions, history.CONFORMED_TRANSACTIONS_SQL),
+    (maintenance.staging_truncate_reload, maintenance.STAGING_TRUNCATE_RELOAD_SQL),
 ]
 
 
