@@ -13,7 +13,7 @@ from lakeshelf.operators.relational import delete_where, update_where
 from lakeshelf.sources import schemas
 from lakeshelf.sources.readers import read_lake_table, read_table
 from lakeshelf.sources.writers import replace_lake_table
-from lakeshelf.workspace import new_workspace
+from lakeshelf.workspace import new_workspace, written
 
 DAY_TABLE = T.StructType(schemas.BATCH.fields + [T.StructField("batch_day", T.StringType())])
 FILED_DAY_TABLE = T.StructType(
@@ -191,6 +191,33 @@ def delete_persons(spark: SparkSession, path: str) -> DataFrame:
     return delete_from_lake_table(spark, path, mask_condition(), schemas.PERSON)
 
 
+def merge_persons(spark: SparkSession, path: str, versions: DataFrame) -> DataFrame:
+    """Merge each person's current version into the person table at ``path``.
+
+    Every row of a known person takes the version's name, age and salary; unknown persons are
+    added. Merging the same versions again changes nothing. Returns the new contents.
+    """
+    current = read_lake_table(spark, path, schema=schemas.PERSON)
+    source = versions.where("valid_to IS NULL").select(
+        F.col("person_id").alias("source_id"), F.struct("person_name", "age", "salary").alias("new")
+    )
+    source = written(source, "current-versions")
+    known = F.col("person_id") == F.col("source_id")
+    fresh = {"name": "person_name", "age": "age", "salary": "salary"}
+    updated = current.join(source, known, "left").select(
+        *[
+            F.when(F.col("new").isNotNull(), F.col(f"new.{fresh[c]}")).otherwise(F.col(c)).alias(c) if c in fresh else F.col(c)
+            for c in schemas.PERSON.names
+        ]
+    )
+    added = source.join(current.select("person_id"), known, "left_anti").select(
+        F.col("source_id").alias("person_id"), *[F.col(f"new.{v}").alias(k) for k, v in fresh.items()]
+    )
+    staging = f"{new_workspace(spark, 'person-merge')}/staged"
+    replace_lake_table(updated.unionByName(added, allowMissingColumns=True), path, staging)
+    return read_lake_table(spark, path, schema=schemas.PERSON)
+
+
 def insert_values(spark: SparkSession, table: str, rows: list[tuple]) -> None:
     """Append literal rows with bound values; whole numbers widen to the column types.
 
