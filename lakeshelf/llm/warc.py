@@ -6,7 +6,8 @@ files and any shared file system works: each row is a frame, and the line separa
 empty skippable frame, which readers pass over.
 
 Of records with equal payloads of at least ``MIN_REVISIT`` bytes, the one with the largest
-page_id is a response and the others revisit it. Null html is an empty payload.
+page_id is a response and the others revisit it. Rows that share that page_id and payload are
+all responses. Null html is an empty payload.
 """
 
 from __future__ import annotations
@@ -34,18 +35,16 @@ SAMPLE_RECORDS, DICTIONARY_BYTES = 100, 16_384
 
 
 def with_revisits(pages: DataFrame) -> DataFrame:
-    """The pages with ``refers_to``: for a repeated payload, the page that holds it."""
-    payload = F.coalesce("html", F.lit(""))
-    named = pages.where(F.octet_length("html") >= MIN_REVISIT).select(
-        "page_id", F.sha2(payload.cast("binary"), 256).alias("payload")
-    )
-    repeated = named.groupBy("payload").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n"))
-    revisits = (
-        named.join(repeated.where("n > 1").drop("n"), "payload")
-        .where("page_id != refers_to")
-        .select("page_id", "refers_to")
-    )
-    return pages.select("page_id", "url", "html").join(revisits, "page_id", "left")
+    """The pages with ``refers_to``: for a repeated payload, the page that holds it.
+
+    A page_id may occur on many rows, with equal or different html; every row stays one row.
+    """
+    payload = F.when(F.octet_length("html") >= MIN_REVISIT, F.sha2(F.col("html").cast("binary"), 256))
+    named = pages.select("page_id", "url", "html", payload.alias("payload"))
+    held = named.where(F.octet_length("html") >= MIN_REVISIT).select("page_id", "payload").distinct()
+    repeated = held.groupBy("payload").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n"))
+    revisits = held.join(repeated.where("n > 1").drop("n"), "payload").where("page_id != refers_to")
+    return named.join(revisits, ["page_id", "payload"], "left").select("page_id", "url", "html", "refers_to")
 
 
 def _record(page_id: int | None, url: str | None, html: bytes, refers_to: int | None, date: str) -> bytes:

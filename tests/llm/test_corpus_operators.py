@@ -292,6 +292,20 @@ def test_archives_come_back_with_revisits(spark):
         assert found[page_id].block == (b"" if found[page_id].record_type == "revisit" else data)
 
 
+def test_archives_hold_every_html_of_repeated_page_ids(spark):
+    """Made-up pages: ids that repeat with equal and with different html, and a null id."""
+    a, b, c = "a" * 1000, "b" * 1000, "c" * 1000
+    pages = [(1, a), (1, a), (1, b), (1, "short"), (2, a), (2, a), (2, c), (None, a), (3, c)]
+    df = spark.createDataFrame([(i, "u", html) for i, html in pages], "page_id long, url string, html string")
+    path = new_workspace(spark, "archive-test")
+    warc.write_archives(df, path)
+    found = Counter((r.page_id, r.refers_to, bytes(r.block).decode()) for r in warc.read_archives(spark, path).collect())
+    assert found == Counter(
+        [(1, 2, ""), (1, 2, ""), (1, None, b), (1, None, "short"), (2, None, a), (2, None, a), (2, 3, ""),
+         (None, None, a), (3, None, c)]
+    )
+
+
 def test_damaged_records_are_reported():
     """Made-up damage: a wrong length, a missing header, and a cut archive."""
     good = warc._record(1, "u", b"text", None, "2024-01-01T00:00:00Z")
