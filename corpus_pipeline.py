@@ -2,14 +2,17 @@
 
 Every stage works on the documents that the stage before it kept. All stages but the last
 return rows of the documents table as they are; the last returns the place of each piece of
-text in the packed sequences. Rows that share a doc_id count as one document.
+text in the packed sequences. Rows that share a doc_id count as one document, except that
+exact dedup keeps each of its different texts once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeshelf.llm import exact_dedup, packing, quality_classifier, quality_rules, simhash
+from lakeshelf.llm.components import saved
 from lakeshelf.workspace import new_workspace, remove_own_folder
 
 
@@ -31,8 +34,25 @@ def keep_regular(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    return _only(docs, exact_dedup.duplicate_groups(docs).where("kept").select("doc_id"))
+    """Keep one row of each group of equal texts, also where equal texts share a doc_id.
+
+    Of those, the longest stays. Only they are grouped; other texts just meet their keys.
+    """
+    kept = exact_dedup.duplicate_groups(docs).where("kept").groupBy("doc_id", "text_sha256")
+    kept = saved(kept.agg(F.count("*").alias("n")))
+    named = docs.withColumn("own_digest", exact_dedup.text_digest(F.col("text")))
+
+    def rows(wanted: DataFrame) -> DataFrame:
+        wanted = wanted.select(F.col("doc_id").alias("wanted_id"), F.col("text_sha256").alias("wanted_digest"))
+        same = named["doc_id"].eqNullSafe(wanted["wanted_id"]) & (named["own_digest"] == wanted["wanted_digest"])
+        return named.join(wanted, same, "left_semi")
+
+    single = rows(kept.where("n = 1")).select(*docs.columns)
+    if kept.where("n > 1").isEmpty():
+        return single
+    longest = F.max(F.struct(F.char_length("text").alias("n_chars"), F.struct(*docs.columns).alias("row")))
+    repeated = rows(kept.where("n > 1")).groupBy("doc_id", "own_digest").agg(longest["row"].alias("row"))
+    return single.unionByName(repeated.select("row.*"))
 
 
 def keep_one_variant(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,6 +29,11 @@ def normalised(text: Column) -> Column:
     return text
 
 
+def text_digest(text: Column) -> Column:
+    """The SHA-256 of the normalised text, in hexadecimal digits."""
+    return F.sha2(normalised(text).cast("binary"), 256)
+
+
 def chunks(text: Column) -> Column:
     """The content-defined chunks of a normalised text, in order."""
     return F.regexp_extract_all(text, F.lit(CHUNK), F.lit(0))
@@ -58,7 +63,7 @@ def duplicate_groups(df: DataFrame, chunk_hash=F.xxhash64) -> DataFrame:
         df.select(
             "doc_id",
             F.coalesce(F.char_length("text"), F.lit(0)).alias("n_chars"),
-            F.sha2(text.cast("binary"), 256).alias("text_sha256"),
+            text_digest(F.col("text")).alias("text_sha256"),
             F.transform(chunks(text), identifier).alias("recipe"),
         )
     )

@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from lakeshelf.llm import (
     bpe,
     chat,
@@ -172,6 +173,18 @@ def test_exact_duplicates_equal_brute_force(documents, nothing, chunk_hash):
     assert exact_dedup.duplicate_groups(nothing).count() == 0
 
 
+def test_exact_dedup_stage_keeps_each_text_once(spark, nothing):
+    """Made-up rows whose ids repeat, with equal texts, other spaces and different texts."""
+    rows = [(1, "a b"), (1, "a b"), (1, "a  b"), (1, "c"), (2, "ab"), (2, "c  "), (2, "d"), (3, "e"), (None, "f"), (None, "f"), (4, None), (4, "")]
+    docs = spark.createDataFrame([(*row, "en", "web") for row in rows], "doc_id long, text string, lang string, source string")
+    kept = corpus_pipeline.keep_one_copy(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter(
+        [(1, "a  b"), (2, "c  "), (2, "d"), (3, "e"), (None, "f"), (4, "")]
+    )
+    assert corpus_pipeline.keep_one_copy(spark, nothing, "").count() == 0
+
+
 def test_shards_keep_copies_together_and_number_rows(documents, nothing):
     found = by_id(sharding.shard_by_bytes(documents, 4))
     assert {i: (r.size, r.text_crc32) for i, r in found.items()} == {
