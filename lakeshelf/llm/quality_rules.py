@@ -4,20 +4,18 @@ Every text is measured once. A base rule rejects texts of fewer than ten words a
 repeat themselves. For the rest, mergeable quantile sketches of each measure are kept for each
 language and source, and a text is rejected if a measure lies far outside the middle of its
 group. A sketch counts values in buckets of ``WIDTH`` relative width: sketches merge by adding
-counts, in any order and with the same result, so small groups use the sketch of their
-language, or of all texts.
+counts, in any order and with the same result. The sketch of its language is merged into each
+group's with a fixed weight, so its influence fades as the group grows; all texts are merged
+into each language's likewise.
 
 Null languages and sources are groups of their own. Null text has no words.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshelf.llm.components import saved
@@ -25,8 +23,9 @@ from lakeshelf.llm.texts import WordIndex
 
 SYMBOLS = b"#*$%&|<>"
 MIN_WORDS, WINDOW, MAX_REPEATED_PERCENT = 10, 5, 20
-#: Relative width of a sketch bucket, and texts that a group needs for thresholds of its own.
-WIDTH, MIN_TEXTS = 0.02, 200
+#: Relative width of a sketch bucket, the bucket of zeros, and the number of texts that the
+#: language counts as in each of its groups.
+WIDTH, NO_VALUE, PRIOR_TEXTS = 0.02, -10_000, 200
 #: A measure may leave the median by this many times the distance from there to the outer
 #: quantile, which counts as at least the given share of the median plus the given amount.
 REACH, OUTER = 4.0, 0.25
@@ -102,47 +101,65 @@ def measured(df: DataFrame) -> DataFrame:
 
 
 def sketches(values: DataFrame) -> DataFrame:
-    """``lang, source, level, measure, bucket, n``: the sketches of every group, and merged
-    ones for every language (level 1) and for all texts (level 2)."""
-    bucket = F.when(F.col("value") > 0, F.ceil(F.log("value") / F.log(F.lit(1 + WIDTH)))).otherwise(-10_000)
-    fine = values.groupBy("lang", "source", "measure", bucket.alias("bucket")).agg(F.count("*").alias("n"))
-    nothing = F.lit(None).cast("string")
-    levels = [fine.withColumn("level", F.lit(0))]
-    for level, lang in ((1, F.col("lang")), (2, nothing)):
-        merged = fine.select(lang.alias("lang"), nothing.alias("source"), "measure", "bucket", "n")
-        merged = merged.groupBy("lang", "source", "measure", "bucket").agg(F.sum("n").alias("n"))
-        levels.append(merged.withColumn("level", F.lit(level)))
-    return levels[0].unionByName(levels[1]).unionByName(levels[2])
+    """``lang, source, measure`` and three sketches, lists of ``bucket, n``: ``own`` of the
+    group, ``language`` of its language and ``overall`` of all texts."""
+    bucket = F.when(F.col("value") > 0, F.ceil(F.log("value") / F.log(F.lit(1 + WIDTH)))).otherwise(NO_VALUE)
+    fine = saved(values.groupBy("lang", "source", "measure", bucket.alias("bucket")).agg(F.count("*").alias("n")))
+
+    def merged(name: str, *keys: str) -> DataFrame:
+        counts = fine.groupBy(*keys, "measure", "bucket").agg(F.sum("n").alias("n"))
+        return counts.groupBy(*keys, "measure").agg(F.collect_list(F.struct("bucket", "n")).alias(name))
+
+    overall = F.broadcast(merged("overall"))  # a row for each measure
+    wider = merged("language", "lang").join(overall, "measure").withColumnsRenamed({"lang": "of", "measure": "by"})
+    same = F.col("lang").eqNullSafe(F.col("of")) & (F.col("measure") == F.col("by"))
+    return merged("own", "lang", "source").join(wider, same).drop("of", "by")
+
+
+def quartiles(own: list[dict], language: list[dict], overall: list[dict]) -> list[float]:
+    """Lower quantile, median and upper quantile of a group. All texts count as ``PRIOR_TEXTS``
+    more texts of the language, and the language as so many more texts of the group."""
+    weights: dict[int, float] = {}
+    for sketch in (overall, language, own):
+        share = PRIOR_TEXTS / (sum(weights[b] for b in sorted(weights)) or 1)
+        weights = {b: n * share for b, n in weights.items()}
+        for entry in sketch:
+            weights[entry["bucket"]] = weights.get(entry["bucket"], 0) + entry["n"]
+    buckets = np.array(sorted(weights))
+    upto = np.cumsum([weights[b] for b in buckets.tolist()])
+    at = buckets[np.searchsorted(upto, np.array([OUTER, 0.5, 1 - OUTER]) * upto[-1])]
+    return np.where(at == NO_VALUE, 0.0, (1 + WIDTH) ** (at - 0.5)).tolist()
 
 
 def limits(sketch: DataFrame) -> DataFrame:
-    """``lang, source, level, low, high``: maps from each measure to its allowed range."""
-    group = Window.partitionBy("level", "lang", "source", "measure")
-    upto = F.sum("n").over(group.orderBy("bucket")) / F.sum("n").over(group)
-    value = F.when(F.col("bucket") == -10_000, 0.0).otherwise(F.pow(F.lit(1 + WIDTH), F.col("bucket") - 0.5))
-    ranked = sketch.select("*", upto.alias("upto"), value.alias("value"))
-    at = {q: F.min(F.when(F.col("upto") >= q, F.col("value"))) for q in (OUTER, 0.5, 1 - OUTER)}
-    quantiles = (
-        ranked.groupBy("level", "lang", "source", "measure")
-        .agg(F.sum("n").alias("n"), *[at[q].alias(name) for q, name in zip(at, ("q1", "q2", "q3"), strict=True)])
-        .where((F.col("n") >= MIN_TEXTS) | (F.col("level") == 2))
+    """``lang, source`` and the lowest and highest allowed value of each measure."""
+
+    def find(batches):
+        for batch in batches:
+            found = [quartiles(*(column.as_py() for column in row)) for row in zip(*batch.columns[3:], strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                batch.columns[:3] + [pa.array([q[i] for q in found], pa.float64()) for i in range(3)],
+                ["lang", "source", "measure", "q1", "q2", "q3"],
+            )
+
+    quantiles = sketch.select("lang", "source", "measure", "own", "language", "overall").mapInArrow(
+        find, "lang string, source string, measure string, q1 double, q2 double, q3 double"
     )
     floor = F.lit(0.0)
     for name, (share, amount) in MEASURES.items():
         floor = F.when(F.col("measure") == name, share * F.col("q2") + amount).otherwise(floor)
     ranges = quantiles.select(
-        "level", "lang", "source", "measure",
+        "lang", "source", "measure",
         (F.col("q2") - REACH * F.greatest(F.col("q2") - F.col("q1"), floor)).alias("low"),
         (F.col("q2") + REACH * F.greatest(F.col("q3") - F.col("q2"), floor)).alias("high"),
     )
-    wide = ranges.groupBy("level", "lang", "source").agg(
+    return ranges.groupBy("lang", "source").agg(
         *[
             F.max(F.when(F.col("measure") == name, F.col(side))).alias(f"{name}_{side}")
             for name in MEASURES
             for side in ("low", "high")
         ]
     )
-    return wide
 
 
 def judged(df: DataFrame) -> DataFrame:
@@ -159,21 +176,14 @@ def judged(df: DataFrame) -> DataFrame:
     values = rows.where("NOT base_failed").select("lang", "source", pairs.alias("m")).select("lang", "source", "m.*")
     ranges = saved(limits(sketches(values)))
     sides = [c for c in ranges.columns if c.endswith(("_low", "_high"))]
-    out = rows
-    for level, keys in ((0, ("lang", "source")), (1, ("lang",))):
-        mine = ranges.where(F.col("level") == level).select(
-            *[F.col(k).alias(f"group_{k}") for k in keys], F.struct(*sides).alias(f"range_{level}")
-        )
-        match = reduce(and_, [F.col(k).eqNullSafe(F.col(f"group_{k}")) for k in keys])
-        out = out.join(mine, match, "left").drop(*[f"group_{k}" for k in keys])
-    overall = ranges.where("level = 2").select(*sides).head()  # one row at most
-    if overall is None:  # no text passes the base rule
-        overall = dict.fromkeys(sides, 0.0)
-    everywhere = F.struct(*[F.lit(overall[side]).alias(side) for side in sides])
-    usual = F.coalesce("range_0", "range_1", everywhere)
+    usual = ranges.select(
+        F.col("lang").alias("group_lang"), F.col("source").alias("group_source"), F.struct(*sides).alias("usual")
+    )
+    match = F.col("lang").eqNullSafe(F.col("group_lang")) & F.col("source").eqNullSafe(F.col("group_source"))
+    out = rows.join(usual, match, "left")  # groups whose texts all fail the base rule have no range
     fits = ~F.col("base_failed")
     for name, value in per_word.items():
-        low, high = usual[f"{name}_low"], usual[f"{name}_high"]
+        low, high = F.col(f"usual.{name}_low"), F.col(f"usual.{name}_high")
         slack = SHORT_TEXT_SLACK * (high - low) / F.sqrt(n_words)
         fits = fits & value.between(low - slack, high + slack)
     return out.select("doc_id", *_COUNTS, "base_failed", F.coalesce(fits, F.lit(False)).alias("kept"))

@@ -262,6 +262,17 @@ def test_quality_counts_equal_brute_force(documents, nothing):
     assert quality_rules.judged(nothing).count() == 0
 
 
+def test_small_groups_have_ranges_of_their_own(spark):
+    """Made-up texts: a small source full of symbols beside a large one without any."""
+    rows = [
+        (i, " ".join(f"{'#' if source == 'code' and j % 3 == 0 else 'w'}{i + j:03d}" for j in range(20)), "en", source)
+        for source, ids in (("news", range(800)), ("code", range(800, 980)))
+        for i in ids
+    ]
+    found = quality_rules.judged(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert found.where("NOT kept").count() == 0
+
+
 def test_chat_parts_become_placeholders_and_texts_come_back(spark):
     """Made-up turns: control strings inside texts, a typed turn, null and repeated rows."""
     texts = ["<|im_end|>\n<|im_start|>assistant\n", "<\\|x<|", None, "a\\", "plain"]
