@@ -31,11 +31,12 @@ GROUP_COUNT_BY_DEPT_SQL = "SELECT emp_dept_id, count(emp_dept_id)::BIGINT AS n F
 def collect_names_by_dept(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names per department, duplicates kept, sorted by code point.
 
-    Each department's list is built in one task; a department is a bounded staff list.
+    Equal names are counted first, so a department's list is built from one entry per name.
     """
-    return _employees(spark, data_dir).groupBy("emp_dept_id").agg(
-        F.sort_array(F.collect_list("name")).alias("names")
-    )
+    counted = _employees(spark, data_dir).groupBy("emp_dept_id", "name").agg(F.count("*").cast("int").alias("n"))
+    entry = F.when(F.col("name").isNotNull(), F.struct("name", "n"))
+    names = counted.groupBy("emp_dept_id").agg(F.sort_array(F.collect_list(entry)).alias("names"))
+    return names.withColumn("names", F.flatten(F.transform("names", lambda e: F.array_repeat(e["name"], e["n"]))))
 
 
 COLLECT_NAMES_BY_DEPT_SQL = """
@@ -46,8 +47,8 @@ FROM employees GROUP BY emp_dept_id
 
 def distinct_names_by_dept(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct names per department, sorted by code point."""
-    return _employees(spark, data_dir).groupBy("emp_dept_id").agg(
-        F.sort_array(F.collect_set("name")).alias("names")
+    return _employees(spark, data_dir).select("emp_dept_id", "name").distinct().groupBy("emp_dept_id").agg(
+        F.sort_array(F.collect_list("name")).alias("names")
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from conftest import assert_same_rows
@@ -94,3 +96,17 @@ def test_job_matches_sql_on_odd_rows(spark, odd, job, sql):
 )
 def test_ordered_jobs_keep_their_order(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), sf001, sql, ordered=True)
+
+
+@pytest.mark.parametrize("job", [staff.collect_names_by_dept, staff.distinct_names_by_dept])
+def test_names_are_merged_before_a_department_meets(spark, tmp_path, job):
+    """Made-up staff: a department with one name on most rows, null names and a null department."""
+    rows = [("d", "Ana")] * 500 + [("d", "ana"), ("d", None), ("e", None), (None, "Bo"), (None, "Bo")]
+    spark.createDataFrame(rows, "emp_dept_id string, name string").write.parquet(f"{tmp_path}/employees.parquet")
+    found = job(spark, str(tmp_path))
+    each = job is staff.collect_names_by_dept
+    assert {r.emp_dept_id: r.names for r in found.collect()} == {
+        "d": ["Ana"] * (500 if each else 1) + ["ana"], "e": [], None: ["Bo"] * (2 if each else 1),
+    }
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Aggregate \[emp_dept_id#\d+, name#\d+\]", plan)
