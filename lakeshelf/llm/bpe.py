@@ -247,7 +247,7 @@ class Decoder:
         return spread(self.letters, self.width, ids, self.starts)[0]
 
 
-def _encoded_texts(
+def encoded_texts(
     batches: Iterator[pa.RecordBatch], encoder: PairIndexEncoder
 ) -> Iterator[list[tuple]]:
     """Groups of (id, token ids in parts), each group encoded together."""
@@ -274,7 +274,7 @@ def encode_texts(df: DataFrame, vocabulary: str, key: str = "doc_id", text: str
     """
 
     def encode(batches):
-        for group in _encoded_texts(batches, pair_encoder(vocabulary)):
+        for group in encoded_texts(batches, pair_encoder(vocabulary)):
             for id_, parts in group:
                 ids = np.concatenate([np.zeros(0, np.int32), *parts]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), pa.array(ids))
@@ -313,7 +313,7 @@ def token_digests(df: DataFrame, vocabulary: str) -> DataFrame:
     def digest(batches):
         encoder = pair_encoder(vocabulary)
         decoder = Decoder(encoder.tokens)
-        for group in _encoded_texts(batches, encoder):
+        for group in encoded_texts(batches, encoder):
             rows = []
             for doc_id, parts in group:
                 ids_hash, text_hash, n, rest = hashlib.sha256(), hashlib.sha256(), 0, b""
