@@ -1,11 +1,11 @@
 """Mining of collocations: phrases of two to four words that occur together unusually often.
 
-Counts are estimated from streams instead of tables in memory. Every task lists the windows of
-up to four words that start at each word, once per distinct window. Sorted by their first words,
-the windows of all tasks give the counts of all their beginnings in one pass. The frequent
-phrases are then read in two orders: sorted by how they begin they meet the counts of their left
-parts, sorted by how they end those of their right parts, each time by a merge join of two sorted
-streams.
+Counts are estimated from streams instead of tables in memory. Every task lists the words, pairs
+and windows of up to four words in its texts, each distinct one once, in sorted and compressed
+blocks. The blocks of all tasks that begin alike meet in one task, which sorts them together and
+reads the counts of all phrases off in one pass. The frequent phrases are then read in two orders:
+sorted by how they begin they meet the counts of their left parts, sorted by how they end those of
+their right parts, each time by a merge join of two sorted streams.
 
 A-Z count as a-z. Words end at a space or tab; phrases do not reach over ``.,;:!?`` or line
 ends. Null text has no words, and texts without a language share the language ``und``. Repeated
@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,40 +37,52 @@ UNKNOWN = "und"
 
 #: Words whose windows are counted together within a task.
 WINDOW_WORDS = 4 << 20
-#: Share of the documents that shows which pairs of words are crowded, and the share of all
-#: windows from which a pair's windows are dealt to several tasks. At most 1 / CROWDED pairs are.
-SAMPLE, CROWDED = 0.01, 1 / 500
+#: Bytes of text whose windows are sorted together after they were dealt.
+BUCKET_BYTES = 2 << 20
 
 _BREAK = b"."
 _LETTERS = bytes.maketrans(b",;:!?\n\x0b\x0c\r\t", b"." * 9 + b" ")
-#: Joins the words of a window. It sorts before everything that a word can go on with, as a
-#: word's own null characters are written as another pair.
-_JOINT, _NULL = "\x00\x01", "\x00\x02"
+_BLOCK = "bucket long, lang string, words binary, counts binary"
+_COUNT = "lang string, phrase string, n long"
+
+
+def _runs(table: np.ndarray) -> np.ndarray:
+    """Where a row of a sorted table differs from the one before."""
+    return np.flatnonzero(np.append(True, (table[1:] != table[:-1]).any(axis=1))[: len(table)])
+
+
+def _sorted(table: np.ndarray) -> np.ndarray:
+    """The order of rows of four word numbers."""
+    return np.lexsort((table[:, 2] << 32 | table[:, 3], table[:, 0] << 32 | table[:, 1]))
 
 
 def _windows(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct windows of two to four words in word numbers (0: none), and their counts.
+    """The distinct phrases of a text in rows of four word numbers (0: none), and their counts.
 
-    ``parts`` hold the word numbers of texts; 0 stands for a break.
+    ``parts`` hold word numbers; 0 stands for a break. Single words and pairs have rows of their
+    own; longer phrases are listed as windows of four words, or of three where no fourth follows.
     """
     ids = np.concatenate([*parts, np.zeros(MAX_WORDS, np.int32)]).astype(np.int64)
     columns = [ids[: 1 - MAX_WORDS]]
     for step in range(1, MAX_WORDS):
         columns.append(np.where(columns[-1] > 0, ids[step : len(ids) - MAX_WORDS + 1 + step], 0))
-    table = np.stack(columns, axis=1)[columns[1] > 0]
-    head, tail = table[:, 0] << 32 | table[:, 1], table[:, 2] << 32 | table[:, 3]
-    order = np.lexsort((tail, head))
-    head, tail = head[order], tail[order]
-    first = np.append(True, (head[1:] != head[:-1]) | (tail[1:] != tail[:-1]))[: len(order)]
-    starts = np.flatnonzero(first)
-    return table[order[starts]], np.diff(np.append(starts, len(order)))
+    table = np.stack(columns, axis=1)[columns[0] > 0]
+    table = table[_sorted(table)]
+    found = []
+    for size, least in ((1, 0), (2, 1), (MAX_WORDS, 2)):
+        rows = table[table[:, least] > 0]
+        starts = _runs(rows[:, :size])
+        short = np.zeros((len(starts), MAX_WORDS), np.int64)
+        short[:, :size] = rows[starts, :size]
+        found.append((short, np.diff(np.append(starts, len(rows)))))
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
 class _Tally:
-    """The windows and words of a task's texts, language by language."""
+    """The phrases of a task's texts, language by language."""
 
-    def __init__(self, crowded: set[int]):
-        self.crowded = np.array(sorted(crowded), np.int64)
+    def __init__(self, buckets: int):
+        self.buckets = buckets
         self.reset()
 
     def reset(self) -> None:
@@ -83,136 +96,96 @@ class _Tally:
             self.size += len(parts[-1])
         parts.append(np.zeros(1, np.int32))
 
-    def rows(self) -> Iterator[pa.RecordBatch]:
-        """``deal, partial, lang, phrase, n``: windows, and single words with their own counts.
+    def blocks(self) -> Iterator[pa.RecordBatch]:
+        """One row per bucket: its phrases word by word, column after column, and their counts.
 
-        Rows with equal ``deal`` go to one task, so that all windows with the same first two
-        words meet there; those of crowded pairs only where the third word is the same, too.
+        Phrases with the same first three words share a bucket. However often a phrase occurs, a
+        task lists it once.
         """
-        names = pa.array([w.replace(b"\x00", _NULL.encode()) for w in self.words], pa.binary()).cast(pa.string())
+        names = pa.array(list(self.words), pa.binary())
         digests = np.array([xxhash.xxh64_intdigest(w) for w in self.words], np.uint64)
+        pack = zstandard.ZstdCompressor().compress
         for lang, parts in self.parts.items():
-            seed = np.uint64(xxhash.xxh64_intdigest(lang.encode()))
-            counts = np.bincount(np.concatenate(parts), minlength=len(names))
-            counts[0] = 0
-            single = np.flatnonzero(counts)
-            yield _rows(digests[single] ^ seed, np.zeros(len(single), bool), lang, names.take(single), counts[single])
             table, counts = _windows(parts)
-            deal = _mixed(_mixed(digests[table[:, 0]] ^ seed) + digests[table[:, 1]])
-            crowded = np.isin(deal.view(np.int64), self.crowded)
-            deal = np.where(crowded, _mixed(deal + digests[table[:, 2]]), deal)
-            for start in range(0, len(table), 1 << 16):
-                part = slice(start, start + (1 << 16))
-                columns = [pa.array(c, mask=c == 0) for c in table[part].T]
-                phrase = pc.binary_join_element_wise(*map(names.take, columns), _JOINT, null_handling="skip")
-                yield _rows(deal[part], crowded[part], lang, phrase, counts[part])
-
-
-def _mixed(digest: np.ndarray) -> np.ndarray:
-    digest = (digest ^ digest >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15)
-    return digest ^ digest >> np.uint64(29)
-
-
-def _rows(deal, partial, lang, phrase, counts) -> pa.RecordBatch:
-    columns = [deal.view(np.int64), partial, pa.array([lang] * len(deal), pa.string()), phrase, counts]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["deal", "partial", "lang", "phrase", "n"])
+            deal = np.full(len(table), xxhash.xxh64_intdigest(lang.encode()), np.uint64)
+            for column in table.T[:3]:
+                deal = (deal ^ digests[column]) * np.uint64(0x9E3779B97F4A7C15)
+                deal ^= deal >> np.uint64(29)
+            bucket = (deal % np.uint64(self.buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            starts = _runs(bucket[order, None])
+            groups = np.split(order, starts[1:]) if len(order) else []
+            numbers = np.concatenate([np.zeros(0, np.int64), *(table[rows].T.ravel() for rows in groups)])
+            ends = np.append(starts, len(order)) * MAX_WORDS
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), names.take(pa.array(numbers)))
+            texts = pc.binary_join(lists, b" ") if groups else []
+            for rows, text in zip(groups, texts, strict=True):
+                yield _batch([(bucket[rows[0]], lang, pack(text.as_buffer()), pack(counts[rows]))], _BLOCK)
+
+
+def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    kinds = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
+    names, types = zip(*(field.split(" ") for field in schema.split(", ")), strict=True)
+    columns = zip(*rows, strict=True) if rows else [[]] * len(names)
+    return pa.RecordBatch.from_arrays([pa.array(c, kinds[t]) for c, t in zip(columns, types, strict=True)], list(names))
+
+
+def _counted(batches: Iterator[pa.RecordBatch], min_count: int) -> Iterator[pa.RecordBatch]:
+    """Phrases with their counts from blocks that arrive sorted by bucket and language; the words
+    of each language are summed under a null phrase."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    totals, key, words, tables, counts = {}, None, None, [], []
+    for batch in batches:
+        for bucket, lang, text, count in zip(*batch.columns, strict=True):
+            if key != (bucket, lang):
+                yield _phrases(key, words, tables, counts, totals, min_count)
+                key, words, tables, counts = (bucket, lang), WordIndex(), [], []
+                words[_BREAK]  # number 0
+            tables.append(words.numbers(unpack(text.as_py()).split(b" ")).reshape(MAX_WORDS, -1).T)
+            counts.append(np.frombuffer(unpack(count.as_py()), np.int64))
+    yield _phrases(key, words, tables, counts, totals, min_count)
+    yield _batch([(lang, None, n) for lang, n in totals.items()], _COUNT)
+
+
+def _phrases(key, words, tables, counts, totals: dict[str, int], min_count: int) -> pa.RecordBatch:
+    """The phrases of a bucket that occur ``min_count`` times."""
+    if key is None:
+        return _batch([], _COUNT)
+    lang, names, out = key[1].as_py(), list(words), []
+    table, count = np.concatenate(tables).astype(np.int64), np.concatenate(counts)
+    order = _sorted(table)
+    table, count = table[order], count[order]
+    totals[lang] = totals.get(lang, 0) + int(count[table[:, 1] == 0].sum())
+    whole = (table[:, 2] == 0) | (table[:, 3] > 0)  # a phrase in itself, not only a beginning
+    for size, rows in ((MAX_WORDS, whole), (3, table[:, 2] > 0)):
+        some, n = table[rows, :size], count[rows]
+        if len(some):
+            starts = _runs(some)
+            sums = np.add.reduceat(n, starts)
+            for row, total in zip(some[starts[sums >= min_count]], sums[sums >= min_count], strict=True):
+                out.append((lang, b" ".join(names[i] for i in row if i).decode(), total))
+    return _batch(out, _COUNT)
 
 
-def windows(df: DataFrame, crowded: set[int] = frozenset()) -> DataFrame:
-    """The windows of all texts of ``df (text, lang, ...)``, counted within each task."""
+def phrase_counts(df: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
+    """``lang, phrase, n`` of all phrases of one to four words that occur ``min_count`` times in
+    ``df (text, lang, ...)``; the null phrases of a language add up to the number of its words."""
+    size = df.agg(F.sum(F.octet_length("text"))).head()[0] or 0
+    buckets = size // BUCKET_BYTES + 1
 
     def tally(batches):
-        found = _Tally(crowded)
+        found = _Tally(buckets)
         for batch in batches:
             for text, lang in zip(*batch.columns, strict=True):
                 if text.is_valid:
                     found.add(lang.as_py() if lang.is_valid else UNKNOWN, text.as_buffer().to_pybytes())
                 if found.size >= WINDOW_WORDS:
-                    yield from found.rows()
+                    yield from found.blocks()
                     found.reset()
-        yield from found.rows()
-
-    return df.select("text", "lang").mapInArrow(
-        tally, "deal long, partial boolean, lang string, phrase string, n long"
-    )
-
+        yield from found.blocks()
 
-def crowded_pairs(df: DataFrame, sample: float = SAMPLE, share: float = CROWDED) -> set[int]:
-    """The ``deal`` of pairs of words that begin more than ``share`` of a sample's windows.
-
-    They only decide which task counts what: no count depends on them.
-    """
-    rows = windows(df.sample(sample, seed=1)).groupBy("deal").count()
-    rows = saved(rows)
-    total = rows.agg(F.sum("count")).head()[0] or 0
-    return {row.deal for row in rows.where(F.col("count") > max(total * share, 100)).select("deal").collect()}
-
-
-def _beginnings(batches: Iterator[pa.RecordBatch], min_count: int) -> Iterator[pa.RecordBatch]:
-    """Counts of all beginnings of the windows, which arrive sorted by language and words.
-
-    Every number of words has one open run; its count goes on across batches. Runs below
-    ``min_count`` are left out unless other tasks hold a part of them. The words of each
-    language are summed under a null phrase.
-    """
-    open_counts, last, totals = np.zeros(MAX_WORDS, np.int64), None, {}
-    for batch in batches:
-        table = pa.Table.from_batches([batch.select(["partial", "lang", "phrase", "n"])])
-        if last is not None:
-            table = pa.concat_tables([last, table])
-        last = table.slice(len(table) - 1)
-        lang, phrase = (table[c].combine_chunks() for c in ("lang", "phrase"))
-        partial, n = (table[c].to_numpy() for c in ("partial", "n"))
-        carried = len(table) > len(batch)
-        if carried:
-            n = np.append(0, n[1:])
-        split = pc.split_pattern(phrase, _JOINT)
-        sizes = np.asarray(pc.list_value_length(split))
-        codes = np.asarray(split.flatten().dictionary_encode().indices)
-        starts = np.cumsum(sizes) - sizes
-        names = lang.dictionary_encode()
-        change = np.append(True, np.diff(np.asarray(names.indices)) != 0)
-        single = np.where(sizes == 1, n, 0)
-        for name, count in zip(names.dictionary.to_pylist(), np.bincount(names.indices, single), strict=True):
-            totals[name] = totals.get(name, 0) + int(count)
-        out = []
-        for k in range(MAX_WORDS):
-            word = np.where(sizes > k, codes[np.minimum(starts + k, len(codes) - 1)], -1)
-            change = change | np.append(True, np.diff(word) != 0)
-            runs = np.flatnonzero(change)
-            counts = np.add.reduceat(n if k else single, runs)
-            counts[0] += open_counts[k]
-            open_counts[k] = counts[-1]
-            runs, counts = runs[:-1], counts[:-1]
-            wanted = (sizes[runs] > k) & ((counts >= min_count) | partial[runs] & (k > 0)) & (counts > 0)
-            out += [(lang[i], split[i], k + 1, c) for i, c in zip(runs[wanted], counts[wanted], strict=True)]
-        yield _counted(out)
-    if last is not None:
-        lang, split = last["lang"][0], last["phrase"][0].as_py().split(_JOINT)
-        yield _counted([(lang, split, k + 1, open_counts[k]) for k in range(len(split)) if open_counts[k]])
-    rows = [pa.array(totals, pa.string()), pa.nulls(len(totals), pa.string()), pa.array(totals.values(), pa.int64())]
-    yield pa.RecordBatch.from_arrays(rows, ["lang", "phrase", "n"])
-
-
-def _counted(rows: list[tuple]) -> pa.RecordBatch:
-    phrases = [" ".join((w if isinstance(w, list) else w.as_py())[:k]).replace(_NULL, "\0") for _, w, k, _ in rows]
-    langs = [lang.as_py() for lang, *_ in rows]
-    columns = [pa.array(langs, pa.string()), pa.array(phrases, pa.string()), pa.array([r[3] for r in rows], pa.int64())]
-    return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n"])
-
-
-def phrase_counts(df: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
-    """``lang, phrase, n`` of all phrases of one to four words that occur ``min_count`` times;
-    the null phrase of a language has the number of its words."""
-    ordered = (
-        windows(df, crowded_pairs(df)).repartition("deal").drop("deal")
-        .sortWithinPartitions("lang", "phrase")
-    )
-    counts = ordered.mapInArrow(lambda rows: _beginnings(rows, min_count), "lang string, phrase string, n long")
-    return (
-        counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-        .where((F.col("n") >= min_count) | F.col("phrase").isNull())
-    )
+    dealt = df.select("text", "lang").mapInArrow(tally, _BLOCK).repartition("bucket")
+    return dealt.sortWithinPartitions("bucket", "lang").mapInArrow(lambda rows: _counted(rows, min_count), _COUNT)
 
 
 def collocations(df: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) -> DataFrame:
@@ -251,7 +224,7 @@ def collocations(df: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) -> D
         .groupBy("lang", "phrase").agg(F.max("longer").alias("longer"))
     )
     free = F.col("longer").isNull() | (F.col("longer") * F.lit(100).cast("decimal(3,0)") < F.col("a") * F.lit(COVERED_PERCENT).cast("decimal(3,0)"))
-    totals = counts.where("phrase IS NULL").select("lang", "n")
+    totals = counts.where("phrase IS NULL").groupBy("lang").agg(F.sum("n").alias("n"))
     order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
     return (
         scored.join(longer.hint("merge"), ["lang", "phrase"], "left").where(free)

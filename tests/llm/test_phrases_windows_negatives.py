@@ -50,7 +50,8 @@ def brute_collocations(rows, min_count, top):
 
 
 @pytest.mark.parametrize("batch", [10_000, 7])
-def test_collocations_equal_brute_force(spark, batch):
+def test_collocations_equal_brute_force(spark, monkeypatch, batch):
+    monkeypatch.setattr(phrases, "BUCKET_BYTES", 500)
     rng = random.Random(5)
     texts = [" ".join(rng.choices(WORDS, k=rng.randint(1, 40))).replace("blue", "blue, ") for _ in range(300)]
     rows = [(t, rng.choice(["en", None, "es"]), "own") for t in texts + ODD]
@@ -63,19 +64,6 @@ def test_collocations_equal_brute_force(spark, batch):
     assert found == brute_collocations([row[:2] for row in rows], 4, 40)
 
 
-def test_crowded_pairs_are_split_without_changing_counts(spark):
-    rng = random.Random(6)
-    rows = [(f"hot pair {rng.choice(WORDS)} {rng.choice(WORDS)} {rng.choice(WORDS)}", "en") for _ in range(400)]
-    df = spark.createDataFrame(rows, "text string, lang string").repartition(4)
-    crowded = phrases.crowded_pairs(df, sample=1.0, share=0.1)
-    assert crowded
-    dealt = phrases.windows(df, crowded).where("phrase LIKE 'hot\x00\x01pair%'")
-    assert dealt.select("deal").distinct().count() > 5
-    ordered = dealt.repartition("deal").drop("deal").sortWithinPartitions("lang", "phrase")
-    parts = ordered.mapInArrow(lambda b: phrases._beginnings(b, 1000), "lang string, phrase string, n long")
-    assert parts.where("phrase = 'hot pair'").groupBy().sum("n").head()[0] == 400
-
-
 def test_collocations_of_nothing(spark):
     assert phrases.collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
 
