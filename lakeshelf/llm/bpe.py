@@ -248,7 +248,7 @@ class Decoder:
 
 
 def encoded_texts(
-    batches: Iterator[pa.RecordBatch], encoder: PairIndexEncoder
+    batches: Iterator[pa.RecordBatch], encoder: PairIndexEncoder, every_bytes: int = ENCODE_EVERY_BYTES
 ) -> Iterator[list[tuple]]:
     """Groups of (id, token ids in parts), each group encoded together."""
     task, waiting, size = _Task(encoder), [], 0
@@ -257,7 +257,7 @@ def encoded_texts(
             data = text.as_buffer().to_pybytes() if text.is_valid else b""
             waiting.append((key, task.numbers(data)))
             size += len(data)
-            if size >= ENCODE_EVERY_BYTES:
+            if size >= every_bytes:
                 task.encode_new()
                 yield [(key, task.encoded(numbers)) for key, numbers in waiting]
                 waiting, size = [], 0

@@ -30,6 +30,8 @@ from lakeshelf.llm.texts import read_vocabulary
 
 WINDOW_TOKENS = 4096
 END_TOKEN = 2
+#: Text whose new words are encoded together. More would be a little faster and take more memory.
+ENCODE_EVERY_BYTES = 2 << 20
 
 _PIECE = {
     "doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64(),
@@ -47,7 +49,7 @@ def pieces(df: DataFrame, vocabulary: str, capacity: int = WINDOW_TOKENS) -> Dat
 
     def cut(batches):
         seen, part = Counter(), TaskContext.get().partitionId()
-        for group in encoded_texts(batches, pair_encoder(vocabulary)):
+        for group in encoded_texts(batches, pair_encoder(vocabulary), ENCODE_EVERY_BYTES):
             rows = []
             for doc_id, parts in group:
                 ids = np.concatenate([*parts, [END_TOKEN]]).astype("<u4")
