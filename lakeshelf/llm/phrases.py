@@ -36,7 +36,7 @@ TOP = 2000
 UNKNOWN = "und"
 
 #: Words whose windows are counted together within a task.
-WINDOW_WORDS = 4 << 20
+WINDOW_WORDS = 1 << 20
 #: Bytes of text whose windows are sorted together after they were dealt.
 BUCKET_BYTES = 2 << 20
 
@@ -134,26 +134,32 @@ def _counted(batches: Iterator[pa.RecordBatch], min_count: int) -> Iterator[pa.R
     """Phrases with their counts from blocks that arrive sorted by bucket and language; the words
     of each language are summed under a null phrase."""
     unpack = zstandard.ZstdDecompressor().decompress
-    totals, key, words, tables, counts = {}, None, None, [], []
+    totals, key, texts, counts = {}, None, [], []
     for batch in batches:
         for bucket, lang, text, count in zip(*batch.columns, strict=True):
             if key != (bucket, lang):
-                yield _phrases(key, words, tables, counts, totals, min_count)
-                key, words, tables, counts = (bucket, lang), WordIndex(), [], []
-                words[_BREAK]  # number 0
-            tables.append(words.numbers(unpack(text.as_py()).split(b" ")).reshape(MAX_WORDS, -1).T)
-            counts.append(np.frombuffer(unpack(count.as_py()), np.int64))
-    yield _phrases(key, words, tables, counts, totals, min_count)
+                yield _phrases(key, texts, counts, totals, min_count)
+                key, texts, counts = (bucket, lang), [], []
+            texts.append(unpack(text.as_buffer()))
+            counts.append(np.frombuffer(unpack(count.as_buffer()), np.int64))
+    yield _phrases(key, texts, counts, totals, min_count)
     yield _batch([(lang, None, n) for lang, n in totals.items()], _COUNT)
 
 
-def _phrases(key, words, tables, counts, totals: dict[str, int], min_count: int) -> pa.RecordBatch:
+def _phrases(
+    key: tuple | None, texts: list[bytes], counts: list[np.ndarray], totals: dict[str, int], min_count: int
+) -> pa.RecordBatch:
     """The phrases of a bucket that occur ``min_count`` times."""
     if key is None:
         return _batch([], _COUNT)
-    lang, names, out = key[1].as_py(), list(words), []
-    table, count = np.concatenate(tables).astype(np.int64), np.concatenate(counts)
-    order = _sorted(table)
+    lang, out = key[1].as_py(), []
+    words = pc.split_pattern(pa.array(texts, pa.large_binary()), b" ").flatten().dictionary_encode()
+    names = words.dictionary
+    numbers = np.asarray(words.indices, np.int64) + 1
+    numbers[numbers == names.index(_BREAK).as_py() + 1] = 0
+    ends = np.cumsum([len(n) for n in counts]) * MAX_WORDS
+    table = np.concatenate([part.reshape(MAX_WORDS, -1) for part in np.split(numbers, ends[:-1])], axis=1).T
+    order, count = _sorted(table), np.concatenate(counts)
     table, count = table[order], count[order]
     totals[lang] = totals.get(lang, 0) + int(count[table[:, 1] == 0].sum())
     whole = (table[:, 2] == 0) | (table[:, 3] > 0)  # a phrase in itself, not only a beginning
@@ -163,7 +169,7 @@ def _phrases(key, words, tables, counts, totals: dict[str, int], min_count: int)
             starts = _runs(some)
             sums = np.add.reduceat(n, starts)
             for row, total in zip(some[starts[sums >= min_count]], sums[sums >= min_count], strict=True):
-                out.append((lang, b" ".join(names[i] for i in row if i).decode(), total))
+                out.append((lang, b" ".join(names[i - 1].as_py() for i in row.tolist() if i).decode(), total))
     return _batch(out, _COUNT)
 
 

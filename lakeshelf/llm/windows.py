@@ -31,7 +31,7 @@ from lakeshelf.llm.texts import read_vocabulary
 WINDOW_TOKENS = 4096
 END_TOKEN = 2
 #: Text whose new words are encoded together. More would be a little faster and take more memory.
-ENCODE_EVERY_BYTES = 2 << 20
+ENCODE_EVERY_BYTES = 4 << 20
 
 _PIECE = {
     "doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64(),
