@@ -75,10 +75,17 @@ def fit(languages: list[str], rows: np.ndarray) -> Model:
 
 
 def train(examples: DataFrame) -> Model:
-    """A model from ``examples (doc_id, text, lang)``, of which a bounded sample is read."""
+    """A model from ``examples (doc_id, text, lang)``, of which a bounded sample is read.
+
+    Rows that share a doc_id and a language count as one text. Only ids with the smallest hashes,
+    about twice as many as wanted, are ranked, so that a common language meets in no one task.
+    """
+    named = examples.where("lang IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "lang")
+    sizes = named.groupBy("lang").agg(F.approx_count_distinct("doc_id").alias("n"))
+    place = F.xxhash64("doc_id") / 2.0**64 + 0.5
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (
-        examples.where("lang IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "lang")
+        named.join(sizes, "lang").where(place * F.col("n") <= 2 * TEXTS_PER_LANGUAGE).drop("n").distinct()
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= TEXTS_PER_LANGUAGE)
         .orderBy("place", "lang")
@@ -92,11 +99,12 @@ def train(examples: DataFrame) -> Model:
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(packed, pa.binary())], ["place", "lang", "places"])
 
     rows = (
-        examples.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")  # MAX_TEXTS rows
+        examples.select("doc_id", "text", "lang")
+        .join(F.broadcast(chosen), ["doc_id", "lang"])  # MAX_TEXTS rows
         .select("place", "lang", "text")
         .mapInArrow(read, "place int, lang string, places binary")
         .where("places IS NOT NULL")
+        .groupBy("place", "lang").agg(F.min("places").alias("places"))
         .collect()
     )
     rows.sort(key=lambda row: (row.place, row.lang, row.places))

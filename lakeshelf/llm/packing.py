@@ -24,6 +24,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from lakeshelf.llm.bpe import byte_letters
 from lakeshelf.llm.components import saved
@@ -46,17 +47,30 @@ def byte_encoding(vocabulary: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=1)
+def _whole_encoder(vocabulary: str) -> Tokenizer:
+    return Tokenizer.from_str(vocabulary)
+
+
+def token_ids(text: str, vocabulary: str) -> np.ndarray:
+    """The ids of a text. The fast encoder gives up on very long white space; the tokenizers
+    library, which gives the same ids, does not."""
+    try:
+        return byte_encoding(vocabulary).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(_whole_encoder(vocabulary).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def pieces(df: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
     """The pieces of every document of ``df (doc_id, text, ...)``: ``doc_id, piece, start,
     length, ids_crc32``, with ``part, rank`` that number the pieces of one length within a
     task, and ``ids`` (little-endian 32-bit integers) if asked for."""
     def cut(batches):
-        encoding, seen, part = byte_encoding(vocabulary), Counter(), TaskContext.get().partitionId()
+        seen, part = Counter(), TaskContext.get().partitionId()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                found = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")
-                ids = np.append(found, END_TOKEN).astype("<u4")
+                ids = np.append(token_ids(text.as_py() or "", vocabulary), END_TOKEN).astype("<u4")
                 total = len(ids)
                 start, number = 0, 0
                 while start < total:

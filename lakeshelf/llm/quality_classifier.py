@@ -138,28 +138,33 @@ def fit(rows: list[tuple[int, np.ndarray]]) -> Model:
 
 
 def train(documents: DataFrame, labels: DataFrame) -> Model:
-    """The model for ``documents (doc_id, text)`` with ``labels (doc_id, quality, toxic)``."""
+    """The model for ``documents (doc_id, text)`` with ``labels (doc_id, quality, toxic)``.
+
+    Rows that share a doc_id count once: one text, and the lowest of the grades.
+    """
     graded = labels.select("doc_id", (F.col("quality") + 1 - F.col("toxic")).cast("int").alias("grade"))
     chosen = (
         graded.where(F.col("grade").between(0, TOP_GRADE) & F.col("doc_id").isNotNull())
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "grade")
+        .groupBy("doc_id").agg(F.min("grade").alias("grade"))
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(MAX_LABELLED)
     )
 
     def features(batches):
         words = WordFeatures()
         for batch in batches:
-            found = [sorted(text_features((t or "").encode(), words)) for t in batch.column(1).to_pylist()]
+            found = [sorted(text_features((t or "").encode(), words)) for t in batch.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(found, pa.list_(pa.int32()))], ["grade", "features"]
+                [*batch.columns[:2], pa.array(found, pa.list_(pa.int32()))], ["doc_id", "grade", "features"]
             )
 
     rows = (
         documents.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")  # MAX_LABELLED rows
-        .select("grade", "text")
-        .mapInArrow(features, "grade int, features array<int>")
-        .toArrow()
+        .select(F.col("doc_id").cast("long"), "grade", "text")
+        .mapInArrow(features, "doc_id long, grade int, features array<int>")
+        .groupBy("doc_id", "grade").agg(F.min("features").alias("features"))
+        .toArrow().sort_by("doc_id")
     )
     lists = rows["features"].combine_chunks()
     values, ends = np.asarray(lists.flatten()), np.asarray(lists.value_lengths()).cumsum()

@@ -368,3 +368,23 @@ def test_grades_find_faulty_held_out_texts(spark, data_root, nothing):
     empty = quality_classifier.train(nothing, labels)
     odd = spark.createDataFrame([(1, None), (2, "a text")], "doc_id long, text string")
     assert {r.doc_id: r.kept for r in quality_classifier.graded(odd, empty).collect()} == {1: False, 2: True}
+
+
+@pytest.mark.parametrize("text", [" " * 1_000_000, "a" + "\n" * 2_000_000 + "b"])
+def test_packing_encodes_very_long_white_space(text):
+    vocabulary = read_vocabulary(packing.BYTE_VOCABULARY)
+    expected = Tokenizer.from_str(vocabulary).encode(text, add_special_tokens=False).ids
+    assert packing.token_ids(text, vocabulary).tolist() == expected
+
+
+def test_classifiers_learn_one_text_of_a_repeated_id(spark, monkeypatch):
+    """Made up: one id on many rows, which would otherwise multiply on the way to the driver."""
+    rows = [(1, f"hello there {i}", "en") for i in range(200)] + [(2, "hola amigo", "es")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(4)
+    labels = df.selectExpr("doc_id", "1 AS quality", "0 AS toxic")
+    seen = []
+    monkeypatch.setattr(language_id, "fit", lambda languages, vectors: seen.append(len(languages)))
+    monkeypatch.setattr(quality_classifier, "fit", lambda examples: seen.append(len(examples)))
+    language_id.train(df)
+    quality_classifier.train(df, labels)
+    assert seen == [2, 2]
