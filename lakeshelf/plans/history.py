@@ -104,28 +104,46 @@ FROM daily_batches b LEFT JOIN ({PERSON_HISTORY_SQL}) h
 """
 
 
+def document_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions of the nested documents as they came."""
+    documents = lift_nested(read_table(spark, data_dir, "bank_docs"), keep=())
+    return documents.select(F.lit("documents").alias("feed"), *CONFORMED_INPUT)
+
+
+def batch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions of the flat batches; a redelivered row counts once."""
+    batches = read_table(spark, data_dir, "daily_batches").distinct().withColumnRenamed("batch_day", "txn_date")
+    return batches.select(F.lit("batches").alias("feed"), *CONFORMED_INPUT)
+
+
+CONFORMED_INPUT = ("person_id", "company_id", "amount", "txn_date")
+
+
+def conformed(rows: DataFrame) -> DataFrame:
+    """``rows`` with the repaired merchant id and date, and whether they pass or are quarantined."""
+    digits = F.when(F.col("company_id").rlike(r"^[0-9]+\z"), F.regexp_replace("company_id", "^0+(?=[0-9])", ""))
+    rows = rows.withColumn("merchant", digits).withColumn("txn_day", day_from_text("txn_date"))
+    good = "person_id IS NOT NULL AND merchant IS NOT NULL AND txn_day IS NOT NULL AND amount >= 0 AND amount < 10000"
+    return rows.withColumn("status", F.when(F.expr(good), "passed").otherwise("quarantined"))
+
+
+def passed(tagged: DataFrame) -> DataFrame:
+    """The rows that pass, with their repaired values."""
+    return tagged.where("status = 'passed'").select(
+        "feed", "person_id", F.col("merchant").alias("company_id"), "amount", "txn_day"
+    )
+
+
 def conformed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions of both feeds with repaired merchant ids and dates.
 
     Rows that cannot be repaired are written beside them, under ``status=quarantined``, with
     their original values. A redelivered batch row counts once.
     """
-    documents = lift_nested(read_table(spark, data_dir, "bank_docs"), keep=())
-    batches = read_table(spark, data_dir, "daily_batches").distinct().withColumnRenamed("batch_day", "txn_date")
-    columns = ("person_id", "company_id", "amount", "txn_date")
-    rows = documents.select(F.lit("documents").alias("feed"), *columns).unionByName(
-        batches.select(F.lit("batches").alias("feed"), *columns)
-    )
-    digits = F.when(F.col("company_id").rlike(r"^[0-9]+\z"), F.regexp_replace("company_id", "^0+(?=[0-9])", ""))
-    rows = rows.withColumn("merchant", digits).withColumn("txn_day", day_from_text("txn_date"))
-    good = "person_id IS NOT NULL AND merchant IS NOT NULL AND txn_day IS NOT NULL AND amount >= 0 AND amount < 10000"
-    tagged = rows.withColumn("status", F.when(F.expr(good), "passed").otherwise("quarantined"))
+    tagged = conformed(document_rows(spark, data_dir).unionByName(batch_rows(spark, data_dir)))
     path = f"{new_workspace(spark, 'conformed')}/transactions"
     write_parquet(tagged, path, partition_by=["status"])
-    return (
-        spark.read.schema(tagged.schema).parquet(path).where("status = 'passed'")
-        .select("feed", "person_id", F.col("merchant").alias("company_id"), "amount", "txn_day")
-    )
+    return passed(spark.read.schema(tagged.schema).parquet(path))
 
 
 CONFORMED_TRANSACTIONS_SQL = r"""

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshelf.functions.expressions import whole_number
+from lakeshelf.operators.hierarchy import team_totals
 from lakeshelf.operators.relational import keep_first_by
 from lakeshelf.sources.readers import read_table
+from lakeshelf.workspace import written
 
 EMPLOYEE_COLUMNS = "emp_id, name, superior_emp_id, year_joined, emp_dept_id, gender, salary"
 
@@ -168,3 +170,12 @@ SELECT d.dept_id, d.dept_name, count(e.emp_id)::BIGINT AS employees,
 FROM departments d LEFT JOIN e ON try_cast(e.emp_dept_id AS BIGINT) = d.dept_id
 GROUP BY d.dept_id, d.dept_name
 """
+
+
+def team_payroll_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every employee's level in the hierarchy, and the size and payroll of the team below."""
+    staff = written(read_table(spark, data_dir, "employees").distinct(), "staff")
+    totals = team_totals(staff.select(F.col("emp_id").alias("id"), F.col("superior_emp_id").alias("superior"), "salary"))
+    return staff.join(totals, F.col("emp_id") == F.col("id")).select(
+        "emp_id", "name", "level", "direct_reports", "team_size", "team_salary"
+    )

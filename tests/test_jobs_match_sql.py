@@ -7,7 +7,7 @@ import re
 import pytest
 
 from conftest import assert_same_rows
-from lakeshelf.plans import banking, batches, grades, history, maintenance, persons, segments, staff
+from lakeshelf.plans import banking, batches, grades, history, maintenance, payments, persons, segments, staff
 
 CASES = [
     (banking.medallion_strict_reports, banking.MEDALLION_STRICT_REPORTS_SQL),
@@ -72,6 +72,8 @@ CASES = [
     (history.transaction_payer_as_of, history.TRANSACTION_PAYER_AS_OF_SQL),
     (history.conformed_transactions, history.CONFORMED_TRANSACTIONS_SQL),
     (maintenance.staging_truncate_reload, maintenance.STAGING_TRUNCATE_RELOAD_SQL),
+    (payments.unusual_payment_alerts, payments.UNUSUAL_PAYMENT_ALERTS_SQL),
+    (payments.merchant_shared_customers, payments.MERCHANT_SHARED_CUSTOMERS_SQL),
 ]
 
 
