@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshelf.workspace import written
+
 
 def first_rows(df: DataFrame, n: int, order: list[Column]) -> DataFrame:
     """The first ``n`` rows of a total order.
@@ -91,3 +93,33 @@ def outer_join(
     lonely = lonely.select(*padding, *[lonely[c] for c in right.columns])
     return matched.unionAll(lonely)
 
+
+
+def table_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """What changed from ``old`` to ``new``, repeats counted: each row with ``copies`` and
+    ``changed_columns``.
+
+    ``copies`` is how often the row was added, negative if removed, so that applying it to the old
+    table gives the new one. ``changed_columns`` names the columns whose values over all rows of
+    the same ``key`` differ, and is null if only one table has the key. Null equals null and NaN
+    equals NaN. Rows are counted within each task first; only keys with changes go further.
+    """
+    columns = old.columns
+    both = old.withColumn("copies", F.lit(-1)).unionByName(new.withColumn("copies", F.lit(1)))
+    changed = written(both.groupBy(*columns).agg(F.sum("copies").alias("copies")).where("copies != 0"), "changed-rows")
+    cells = F.array(*[F.struct(F.lit(i).alias("at"), F.col(c).cast("string").alias("value")) for i, c in enumerate(columns)])
+    moved = (
+        changed.select(F.col(key).alias("changed_key"), "copies", F.explode(cells).alias("cell"))
+        .groupBy("changed_key", "cell").agg(F.sum("copies").alias("copies")).where("copies != 0")
+        .groupBy("changed_key").agg(F.array_sort(F.collect_set("cell.at")).alias("places"))
+    )
+    names = F.array(*[F.lit(c) for c in columns])
+    sides = (
+        both.join(changed.select(F.col(key).alias("changed_key")).distinct(), F.col(key).eqNullSafe(F.col("changed_key")), "left_semi")
+        .groupBy(F.col(key).alias("side_key")).agg((F.count_distinct("copies") == 2).alias("in_both"))
+    )
+    about = sides.join(moved, F.col("side_key").eqNullSafe(F.col("changed_key")), "left").select(
+        "side_key",
+        F.when(F.col("in_both"), F.transform(F.coalesce("places", F.array().cast("array<int>")), lambda i: names[i])).alias("changed_columns"),
+    )
+    return changed.join(about, F.col(key).eqNullSafe(F.col("side_key"))).select(*columns, "copies", "changed_columns")

@@ -10,10 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshelf.functions.expressions import iso_date, stable_mean, stable_sum, weighted_score
+from lakeshelf.functions.expressions import day_from_text, iso_date, stable_mean, stable_sum, weighted_score
 from lakeshelf.functions.udfs import emit_records, struct_udf
 from lakeshelf.operators.jsonlines import tag_document_lines
-from lakeshelf.operators.modeling import FLAT_DOCUMENT, dimension_conflicts, extract_fact, lift_nested, star_join
+from lakeshelf.operators.modeling import (
+    FLAT_DOCUMENT,
+    dimension_conflicts,
+    extract_fact,
+    lift_nested,
+    score_risk,
+    star_join,
+)
 from lakeshelf.operators.quality import COMPLETE_TRANSACTION, RELAXED, STRICT
 from lakeshelf.operators.reports import band_of, band_summary, orphan_transactions
 from lakeshelf.plans.medallion import (
@@ -29,7 +36,7 @@ from lakeshelf.sources import schemas
 from lakeshelf.sources.readers import read_lake_table, read_parquet, read_table, read_uri
 from lakeshelf.sources.writers import write_lake_table, write_parquet
 from lakeshelf.streaming.ingest import read_checked
-from lakeshelf.workspace import new_workspace
+from lakeshelf.workspace import new_workspace, written
 
 # The merchant whose transactions the band reports cover, by exact name.
 REPORT_MERCHANT = "TIENDAS NUBIA SAC"
@@ -604,3 +611,61 @@ SELECT company_id, company_name, report, count(*)::BIGINT AS n,
        round(sum(risk_weighted), 9) / count(risk_weighted) AS risk_avg
 FROM reports GROUP BY company_id, company_name, report
 """
+
+
+CUBE_KEYS = ("report", "company_id", "month")
+
+
+def risk_cube(reports: DataFrame) -> DataFrame:
+    """Rows, distinct persons and mean weighted risk per report, merchant and month, and in every
+    combination of them; null marks a column that is summed over.
+
+    The most detailed groups are totalled first, with a sketch of their persons. All subtotals
+    merge those, so the report rows themselves are grouped once.
+    """
+    detailed = written(
+        reports.groupBy(*CUBE_KEYS).agg(
+            F.count("*").alias("n"), F.hll_sketch_agg("person_id", 14).alias("sketch"),
+            stable_sum("risk_weighted", 9).alias("risk"), F.count("risk_weighted").alias("rated"),
+        ),
+        "risk-cube",
+    )
+    return detailed.cube(*CUBE_KEYS).agg(
+        F.sum("n").alias("n"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("bigint").alias("persons"),
+        (F.round(F.sum("risk"), 9) / F.sum("rated")).alias("risk_avg"),
+    )
+
+
+def risk_report_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strict band reports of all merchants in one table, with all subtotals.
+
+    Merchants are taken from the transactions, so several spellings of a name multiply nothing.
+    """
+    docs = _docs(spark, data_dir)
+    scored = score_risk(silver_risk(_risk(spark, data_dir), STRICT))
+    persons = silver_persons(docs, STRICT).withColumn("report", band_of()).where("report IS NOT NULL")
+    payers = persons.join(scored, persons["person_id"] == scored["client_id"]).select(
+        F.col("person_id").alias("payer"), "report", "risk_weighted"
+    )
+    month = F.coalesce(F.date_format(day_from_text("txn_date"), "yyyy-MM"), F.lit("unknown"))
+    spent = silver_transactions(docs, STRICT).where("amount > 500").withColumn("month", month)
+    rows = spent.join(written(payers, "banded-payers"), F.col("person_id") == F.col("payer"))
+    return risk_cube(rows).select(*CUBE_KEYS, "n", "persons", "risk_avg")
+
+
+#: With exact numbers of persons, which the job estimates.
+RISK_REPORT_CUBE_SQL = STRICT_SILVER_CTE.split("), wide AS")[0] + r"""), rows AS (
+  SELECT CASE WHEN age BETWEEN 30 AND 39 AND salary BETWEEN 1000 AND 5000 THEN 1
+              WHEN age BETWEEN 40 AND 49 AND salary BETWEEN 2500 AND 7000 THEN 2
+              WHEN age BETWEEN 50 AND 60 AND salary BETWEEN 3500 AND 10000 THEN 3 END AS report,
+         t.company_id, p.person_id, r.risk_weighted,
+         coalesce(strftime(CASE WHEN regexp_full_match(txn_date, '\d{4}-\d{2}-\d{2}') THEN try_cast(txn_date AS DATE)
+           WHEN regexp_full_match(txn_date, '\d{2}/\d{2}/\d{4}') THEN CAST(try_strptime(txn_date, '%d/%m/%Y') AS DATE)
+         END, '%Y-%m'), 'unknown') AS month
+  FROM t JOIN p ON t.person_id = p.person_id JOIN r ON t.person_id = r.client_id WHERE amount > 500
+)
+SELECT report, company_id, month, count(*)::BIGINT AS n, count(DISTINCT person_id)::BIGINT AS persons,
+       round(sum(risk_weighted), 9) / count(risk_weighted) AS risk_avg
+FROM rows WHERE report IS NOT NULL GROUP BY CUBE (report, company_id, month)
+"""

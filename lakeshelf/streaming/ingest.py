@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from lakeshelf.operators.modeling import extract_fact
+from lakeshelf.operators.modeling import extract_fact, lift_nested
 from lakeshelf.operators.quality import STRICT, RuleSet
 from lakeshelf.sources import schemas
+from lakeshelf.workspace import path_exists, written
 
 BATCH_OUTPUT = ("person_id", "company_id", "amount", "file_name", "batch_day")
 
@@ -187,3 +188,88 @@ def read_checked(spark: SparkSession, table: str, status: str) -> DataFrame:
     """
     rows = spark.read.schema(CHECKED_TRANSACTIONS).parquet(table).filter(F.col("status") == status)
     return rows.select("person_id", "company_id", "amount", "txn_date", "source_file", "reason")
+
+
+class PendingPayers:
+    """Transactions that wait in a pending table until their payer arrives.
+
+    Two streams feed the folder ``root``: batch files and documents. A transaction whose payer is
+    known is released at once, and pending otherwise. Documents bring new payers, and each releases
+    what waits for it. A payer is new only once, so nothing is released twice. Every micro-batch
+    writes tables of its own and marks its end; one that is replayed after that is passed over, one
+    that broke off before replaces what it wrote. The streams run one after the other, in any order.
+    """
+
+    PAYER = "payer_id string, person_name string, age int, salary double, batch_id bigint"
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+        transaction = ("person_id", "company_id", "amount", "batch_day", "file_name")
+        self.released_columns = (*transaction, "person_name", "age", "salary")
+        stored = StructType([schemas.ARRIVED_BATCH[c] for c in transaction])
+        self.pending_schema = stored
+        self.released_schema = StructType(stored.fields + [schemas.PERSON_STRUCT[c] for c in self.released_columns[5:]])
+
+    def _read(self, name: str, schema) -> DataFrame:
+        path = f"{self.root}/{name}"
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
+
+    def _once(self, stream: str, load):
+        """``load`` for each micro-batch that has not been marked as done."""
+
+        def run(rows: DataFrame, batch_id: int) -> None:
+            done = f"{self.root}/done/{stream}-{batch_id}"
+            if not path_exists(self.spark, done):
+                load(rows, batch_id)
+                self.spark.range(1).write.parquet(done)
+
+        return run
+
+    def _release(self, rows: DataFrame, payers: DataFrame, batch: str) -> None:
+        found = rows.join(payers.drop("batch_id"), F.col("person_id") == F.col("payer_id"))
+        found.select(*self.released_columns).write.mode("overwrite").parquet(f"{self.root}/released/batch={batch}")
+
+    def add_transactions(self, landing: str, files_per_trigger: int | None = None) -> None:
+        """Take the batch files that arrived in ``landing``; a redelivered file counts once."""
+        record = f"{self.root}/files"
+
+        def load(rows: DataFrame, batch_id: int) -> None:
+            new = _not_yet_loaded(rows, record, batch_id).select(*BATCH_OUTPUT)
+            new = written(STRICT.transaction.apply(new), "arrived-transactions")
+            payers = self._read("payers", self.PAYER)
+            self._release(new, payers, f"transactions-{batch_id}")
+            waiting = new.join(payers, F.col("person_id") == F.col("payer_id"), "left_anti")
+            waiting.write.mode("overwrite").parquet(f"{self.root}/pending/batch={batch_id}")
+            _record_files(rows, record, batch_id)
+
+        source = _source(self.spark, landing, schemas.ARRIVED_BATCH, "parquet", files_per_trigger)
+        sink = source.writeStream.foreachBatch(self._once("transactions", load))
+        _run(sink.option("checkpointLocation", f"{self.root}/checkpoint-transactions"))
+
+    def add_documents(self, landing: str, files_per_trigger: int | None = None) -> None:
+        """Take the documents that arrived in ``landing`` and release what waits for their payers."""
+
+        def load(rows: DataFrame, batch_id: int) -> None:
+            persons = STRICT.person.apply(lift_nested(rows, keep=())).groupBy(F.col("person_id").alias("payer_id"))
+            persons = persons.agg(F.min(F.struct("person_name", "age", "salary")).alias("known"))
+            before = self._read("payers", self.PAYER).where(F.col("batch_id") < batch_id)
+            new = persons.select("payer_id", "known.*").join(before, "payer_id", "left_anti")
+            path = f"{self.root}/payers/batch_id={batch_id}"
+            new.write.mode("overwrite").parquet(path)
+            arrived = self.spark.read.schema(new.schema).parquet(path)
+            self._release(self._read("pending", self.pending_schema), arrived, f"payers-{batch_id}")
+
+        source = _source(self.spark, landing, schemas.LANDED_DOCUMENT, "json", files_per_trigger)
+        sink = source.writeStream.foreachBatch(self._once("payers", load))
+        _run(sink.option("checkpointLocation", f"{self.root}/checkpoint-payers"))
+
+    def released(self) -> DataFrame:
+        """Every released transaction with its payer."""
+        return self._read("released", self.released_schema).select(*self.released_columns)
+
+    def waiting(self) -> DataFrame:
+        """The transactions whose payer has not arrived."""
+        pending = self._read("pending", self.pending_schema).select(*BATCH_OUTPUT)
+        return pending.join(self._read("payers", self.PAYER), F.col("person_id") == F.col("payer_id"), "left_anti")
