@@ -39,6 +39,8 @@ UNKNOWN = "und"
 WINDOW_WORDS = 1 << 20
 #: Bytes of text whose windows are sorted together after they were dealt.
 BUCKET_BYTES = 2 << 20
+#: Buckets that one task goes through, one after the other.
+TASK_BUCKETS = 32
 
 _BREAK = b"."
 _LETTERS = bytes.maketrans(b",;:!?\n\x0b\x0c\r\t", b"." * 9 + b" ")
@@ -190,7 +192,7 @@ def phrase_counts(df: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
                     found.reset()
         yield from found.blocks()
 
-    dealt = df.select("text", "lang").mapInArrow(tally, _BLOCK).repartition("bucket")
+    dealt = df.select("text", "lang").mapInArrow(tally, _BLOCK).repartition(buckets // TASK_BUCKETS + 1, "bucket")
     return dealt.sortWithinPartitions("bucket", "lang").mapInArrow(lambda rows: _counted(rows, min_count), _COUNT)
 
 
