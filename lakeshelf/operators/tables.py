@@ -52,6 +52,7 @@ def text_table(
     header: bool = True,
     partition_by: list[str] | None = None,
     date_format: str | None = None,
+    null_value: str | None = None,
 ) -> DataFrame:
     """An external table over delimited files in ``location``.
 
@@ -62,6 +63,8 @@ def text_table(
     opts = {"sep": sep, "encoding": encoding, "header": str(header).lower()}
     if date_format:
         opts["dateFormat"] = date_format
+    if null_value is not None:
+        opts["nullValue"] = null_value
     options = ", ".join(f"{_quote(k)} {_quote(v)}" for k, v in opts.items())
     parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql(
@@ -92,15 +95,17 @@ def columnar_table(
     fmt: str = "parquet",
     partition_by: list[str] | None = None,
     dynamic_overwrite: bool = True,
+    location: str | None = None,
 ) -> DataFrame:
-    """A managed columnar table, created if absent.
+    """A columnar table, created if absent: managed, or external at ``location``.
 
     Partitioned tables overwrite dynamically: an overwriting insert replaces only the
     partitions its rows belong to.
     """
     parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     opts = " OPTIONS ('partitionOverwriteMode' 'dynamic')" if (partition_by and dynamic_overwrite) else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {_ident(name)} ({_ddl_columns(schema)}) USING {fmt}{opts}{parts}")
+    place = f" LOCATION {_quote(location)}" if location else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {_ident(name)} ({_ddl_columns(schema)}) USING {fmt}{opts}{parts}{place}")
     return spark.table(name)
 
 

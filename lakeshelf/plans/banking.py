@@ -36,7 +36,7 @@ from lakeshelf.sources import schemas
 from lakeshelf.sources.readers import read_lake_table, read_parquet, read_table, read_uri
 from lakeshelf.sources.writers import write_lake_table, write_parquet
 from lakeshelf.streaming.ingest import read_checked
-from lakeshelf.workspace import new_workspace, written
+from lakeshelf.workspace import fixed_workspace, new_workspace, written
 
 # The merchant whose transactions the band reports cover, by exact name.
 REPORT_MERCHANT = "TIENDAS NUBIA SAC"
@@ -205,9 +205,12 @@ READ_LAKE_TABLE_SQL = STRICT_RISK_SQL
 # ---------------------------------------------------------------- silver loads
 
 def silver_risk_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Risk rows to the silver risk table under the strict rules; empty ids are kept."""
-    path = f"{new_workspace(spark, 'silver-risk')}/silver/risk"
-    write_parquet(silver_risk(_risk(spark, data_dir), STRICT), path)
+    """Risk rows to the silver risk table under the strict rules; empty ids are kept.
+
+    The table has a fixed place for each input, where a run replaces what the last one wrote.
+    """
+    path = f"{fixed_workspace(spark, 'silver', data_dir)}/risk"
+    write_parquet(silver_risk(read_parquet(spark, f"{data_dir}/credit_risk.parquet", schemas.RISK), STRICT), path)
     return read_parquet(spark, path, schemas.RISK)
 
 
@@ -217,7 +220,7 @@ SILVER_RISK_LOAD_SQL = STRICT_RISK_SQL
 def silver_documents_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze documents to silver transactions, persons and companies; returns transactions."""
     root = new_workspace(spark, "silver-docs")
-    docs = _docs(spark, data_dir)
+    docs = read_parquet(spark, f"{data_dir}/bank_docs.parquet", schemas.LANDED_DOCUMENT)
     base = f"{root}/silver"
     write_parquet(silver_transactions(docs, STRICT), f"{base}/transactions")
     write_parquet(silver_persons(docs, STRICT), f"{base}/persons")

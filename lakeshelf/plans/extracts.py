@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakeshelf.operators.relational import sql_over_views
 from lakeshelf.sources import schemas
 from lakeshelf.sources.readers import read_delimited, read_json_lines
-from lakeshelf.sources.writers import write_delimited
+from lakeshelf.sources.writers import NULL_TEXT, write_delimited
 
 LARGE_AMOUNTS = """
 SELECT person_id, company_id, amount, batch_day AS txn_date
@@ -23,16 +23,16 @@ def amount_extract(
     """Large amounts at merchants whose id, read as a whole number, exceeds ``min_company``.
 
     Reads headed pipe text under the declared batch schema into a view, binds both
-    thresholds by name, writes the result as headed pipe text and returns it read back.
+    thresholds by name, writes the result as headed pipe text and returns it read back. Null is
+    written as ``NULL_TEXT`` in both, so empty text stays apart from it.
     """
-    batches = read_delimited(spark, batches_text, schema=schemas.DATED_BATCH, sep="|")
+    batches = read_delimited(spark, batches_text, schema=schemas.DATED_BATCH, sep="|", null_value=NULL_TEXT)
     result = sql_over_views(
         spark, LARGE_AMOUNTS, {"batches": batches}, {"min_amount": min_amount, "min_company": min_company}
     )
-    write_delimited(result, out, sep="|")
-    return read_delimited(
-        spark, out, schema="person_id string, company_id string, amount double, txn_date string", sep="|"
-    )
+    write_delimited(result, out, sep="|", null_value=NULL_TEXT)
+    columns = "person_id string, company_id string, amount double, txn_date string"
+    return read_delimited(spark, out, schema=columns, sep="|", null_value=NULL_TEXT)
 
 
 def inferred_documents(spark: SparkSession, path: str) -> DataFrame:

@@ -12,7 +12,7 @@ from lakeshelf.operators import tables
 from lakeshelf.operators.relational import delete_where, update_where
 from lakeshelf.sources import schemas
 from lakeshelf.sources.readers import read_lake_table, read_table
-from lakeshelf.sources.writers import replace_lake_table
+from lakeshelf.sources.writers import NULL_TEXT, replace_lake_table
 from lakeshelf.workspace import new_workspace, written
 
 DAY_TABLE = T.StructType(schemas.BATCH.fields + [T.StructField("batch_day", T.StringType())])
@@ -95,26 +95,25 @@ def rebuild_landing_zone(
 ) -> DataFrame:
     """Rebuild the text staging zone and the columnar landing zone from raw files.
 
-    Both databases are dropped and recreated at fixed locations below ``location``, so a
-    rerun keeps nothing from the previous one. Staging tables are external pipe-text
-    tables over the raw folders (transactions partitioned by ``batch_day`` folders);
-    landing tables are managed Parquet, transactions partitioned by ``batch_day``.
-    Returns the landing transactions.
+    Both databases are dropped and recreated at fixed locations below ``location``. Staging
+    tables are external pipe-text tables over the raw folders, null written as ``NULL_TEXT``
+    (transactions partitioned by ``batch_day`` folders); landing tables are Parquet, transactions
+    partitioned by ``batch_day``. A rerun overwrites them whole, so nothing of the previous one is
+    left. Returns the landing transactions.
     """
     base = location.rstrip("/")
-    tables.rebuild_database(spark, staging_db, f"{base}/{staging_db}.db")
-    tables.rebuild_database(spark, landing_db, f"{base}/{landing_db}.db")
-    tables.text_table(spark, f"{staging_db}.persons", schemas.PERSON, raw_persons)
-    tables.text_table(spark, f"{staging_db}.companies", schemas.COMPANY, raw_companies)
-    tables.text_table(
-        spark, f"{staging_db}.transactions", DAY_TABLE, raw_transactions, partition_by=["batch_day"]
-    )
-    tables.columnar_table(spark, f"{landing_db}.persons", schemas.PERSON)
-    tables.columnar_table(spark, f"{landing_db}.companies", schemas.COMPANY)
-    tables.columnar_table(spark, f"{landing_db}.transactions", DAY_TABLE, partition_by=["batch_day"])
-    tables.append_by_position(spark.table(f"{staging_db}.persons"), f"{landing_db}.persons")
-    tables.append_by_position(spark.table(f"{staging_db}.companies"), f"{landing_db}.companies")
-    tables.append_partitions(spark.table(f"{staging_db}.transactions"), f"{landing_db}.transactions")
+    zones = {"persons": schemas.PERSON, "companies": schemas.COMPANY, "transactions": DAY_TABLE}
+    raw = {"persons": raw_persons, "companies": raw_companies, "transactions": raw_transactions}
+    for db in (staging_db, landing_db):
+        tables.rebuild_database(spark, db, f"{base}/{db}.db")
+    for name, schema in zones.items():
+        days = ["batch_day"] if name == "transactions" else None
+        tables.text_table(spark, f"{staging_db}.{name}", schema, raw[name], partition_by=days, null_value=NULL_TEXT)
+        tables.columnar_table(
+            spark, f"{landing_db}.{name}", schema, partition_by=days, dynamic_overwrite=False,
+            location=f"{base}/{landing_db}.db/{name}",
+        )
+        tables.truncate_reload(spark.table(f"{staging_db}.{name}"), f"{landing_db}.{name}")
     return spark.table(f"{landing_db}.transactions").select("person_id", "company_id", "amount", "batch_day")
 
 

@@ -28,12 +28,9 @@ from lakeshelf.operators.quality import STRICT, Profile
 from lakeshelf.operators.reports import REPORT_FIELDS, REPORT_SCHEMA, band_reports, report_base
 from lakeshelf.sources import schemas
 from lakeshelf.sources.readers import read_delimited, read_json_lines, read_parquet
-from lakeshelf.sources.writers import land_raw, write_delimited, write_parquet
+from lakeshelf.sources.writers import NULL_TEXT, land_raw, write_delimited, write_parquet
 from lakeshelf.workspace import written
 
-#: Stands for null in text reports, where empty text stays empty.
-NULL_TEXT = r"\N"
-
 
 @dataclass(frozen=True)
 class Silver:
@@ -63,7 +60,7 @@ def read_bronze_documents(spark: SparkSession, path: str, fmt: str = "parquet")
 def read_bronze_risk(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Landed risk rows under the declared schema."""
     if fmt == "csv":
-        return read_delimited(spark, path, schema=schemas.RISK, sep=",")
+        return read_delimited(spark, path, schema=schemas.RISK, sep=",", null_value=NULL_TEXT)
     return read_parquet(spark, path, schemas.RISK)
 
 

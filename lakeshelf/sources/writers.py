@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame
 
 from lakeshelf.workspace import path_exists, remove_own_folder
 
+#: Stands for null in text files, where empty text stays empty.
+NULL_TEXT = r"\N"
+
 
 def write_delimited(
     df: DataFrame,
@@ -105,13 +108,13 @@ def land_raw(df: DataFrame, root: str, entity: str, fmt: str = "parquet") -> str
     """Land records unchanged under ``<root>/bronze/<entity>`` and return that path.
 
     ``fmt`` is ``parquet`` (columnar copy, the default), ``json`` (JSON Lines, nested
-    records kept) or ``csv`` (flat records, headed comma text).
+    records kept) or ``csv`` (flat records, headed comma text, null as ``NULL_TEXT``).
     """
     path = f"{root.rstrip('/')}/bronze/{entity}"
     if fmt == "json":
         df.write.mode("overwrite").option("ignoreNullFields", True).json(path)
     elif fmt == "csv":
-        write_delimited(df, path, sep=",")
+        write_delimited(df, path, sep=",", null_value=NULL_TEXT)
     else:
         df.write.mode("overwrite").format(fmt).save(path)
     return path

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +35,14 @@ def new_workspace(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/lakeshelf/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def fixed_workspace(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder of ``job`` that every run over the same input shares, below the shared root.
+
+    A job that writes here replaces the tables of its earlier runs.
+    """
+    return f"{shared_root(spark)}/lakeshelf/{job}-{zlib.crc32(data_dir.encode()):08x}"
+
+
 def written(df: DataFrame, job: str) -> DataFrame:
     """``df`` written once as Parquet in a folder of its own and read back.
 
