@@ -82,10 +82,12 @@ def train(examples: DataFrame) -> Model:
     """
     named = examples.where("lang IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "lang")
     sizes = named.groupBy("lang").agg(F.approx_count_distinct("doc_id").alias("n"))
+    common = F.broadcast(sizes.orderBy(F.desc("n"), "lang").limit(MAX_TEXTS))
     place = F.xxhash64("doc_id") / 2.0**64 + 0.5
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (
-        named.join(sizes, "lang").where(place * F.col("n") <= 2 * TEXTS_PER_LANGUAGE).drop("n").distinct()
+        named.join(common, "lang", "left")
+        .where(place * F.coalesce("n", F.lit(0)) <= 2 * TEXTS_PER_LANGUAGE).drop("n").distinct()
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= TEXTS_PER_LANGUAGE)
         .orderBy("place", "lang")
