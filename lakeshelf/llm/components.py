@@ -24,8 +24,8 @@ def components(links: DataFrame) -> DataFrame:
 
     Alternates two star contractions until nothing changes: every id's larger neighbours are
     linked to its smallest neighbour, then its smaller ones are. The smallest neighbours are
-    aggregated before the shuffle, and the joins that follow split hot ids. An empty link
-    table gives an empty result; null ids and self-links are ignored.
+    aggregated before the shuffle. In the join that follows, all links of one id meet in one
+    task. An empty link table gives an empty result; null ids and self-links are ignored.
     """
     edges = saved(
         links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
