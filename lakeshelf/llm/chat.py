@@ -65,7 +65,9 @@ class PartVisitor:
         self._attach(part, math.ceil((part["width"] or 0) / PATCH) * math.ceil((part["height"] or 0) / PATCH))
 
     def audio(self, part: dict) -> None:
-        self._attach(part, math.ceil((part["seconds"] or 0) * AUDIO_RATE))
+        """A length that is no finite number counts as none."""
+        seconds = part["seconds"] or 0
+        self._attach(part, math.ceil(seconds * AUDIO_RATE) if math.isfinite(seconds) else 0)
 
     def document(self, part: dict) -> None:
         self._attach(part, (part["pages"] or 0) * PAGE_TOKENS)

@@ -388,3 +388,10 @@ def test_classifiers_learn_one_text_of_a_repeated_id(spark, monkeypatch):
     language_id.train(df)
     quality_classifier.train(df, labels)
     assert seen == [2, 2]
+
+
+@pytest.mark.parametrize("seconds", [None, float("nan"), float("inf"), -1.0])
+def test_audio_without_a_length_takes_one_token(seconds):
+    visitor = chat.PartVisitor()
+    visitor.visit({"kind": "audio", "text": None, "reference": "a.wav", "seconds": seconds})
+    assert visitor.attachments == [{"kind": "audio", "reference": "a.wav", "tokens": 1}]
