@@ -24,8 +24,9 @@ def components(links: DataFrame) -> DataFrame:
 
     Alternates two star contractions until nothing changes: every id's larger neighbours are
     linked to its smallest neighbour, then its smaller ones are. The smallest neighbours are
-    aggregated before the shuffle. In the join that follows, all links of one id meet in one
-    task. An empty link table gives an empty result; null ids and self-links are ignored.
+    aggregated before the shuffle and saved, so that the join that follows can split the links
+    of a hub over several tasks. An empty link table gives an empty result; null ids and
+    self-links are ignored.
     """
     edges = saved(
         links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
@@ -33,14 +34,14 @@ def components(links: DataFrame) -> DataFrame:
     state = _state(edges)
     while state[0]:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("least"))
-        large = (
+        least = saved(both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("least")))
+        large = saved(
             both.join(least, "a")
             .where("b > a")
             .select(F.col("b").alias("a"), F.col("least").alias("b"))
             .distinct()
         )
-        smallest = large.groupBy("a").agg(F.min("b").alias("least"))
+        smallest = saved(large.groupBy("a").agg(F.min("b").alias("least")))
         small = large.join(smallest, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         edges = saved(
             small.where("a != b")

@@ -14,6 +14,7 @@ capped: a group of near copies yields a tree of links instead of all its pairs.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -196,7 +197,8 @@ def links(points: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
 
     ``points``: distinct ``fingerprint long`` with an ``id long`` each, kept on disk. Where
     many fingerprints share a partition value, they are dealt to several tasks in blocks, so
-    that every two blocks meet once.
+    that every two blocks meet once. The values next to it get the probes of all of them; those
+    are dealt out too, and each task sees all fingerprints that have the value themselves.
     """
     total = points.count()
     if total < 2:
@@ -216,6 +218,8 @@ def links(points: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
         .groupBy("key").count().where(F.col("count") > block)
     )
     hot = {key: -(-n // block) for key, n in crowded.collect()}  # 128 per partition at most
+    beside = _beside(hot, plan)
+    dealt = np.array([*hot, *beside], np.int64)
 
     def probe(batches):
         for batch in batches:
@@ -223,8 +227,8 @@ def links(points: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
             ids = batch.column(1).to_numpy()
             for keys, own, rows in _probes(values, plan):
                 cells = np.zeros(len(rows), np.int64)
-                if hot and (split := np.isin(keys, list(hot))).any():
-                    keys, own, rows, cells = _dealt(keys, own, rows, split, hot)
+                if hot and (split := np.isin(keys, dealt)).any():
+                    keys, own, rows, cells = _dealt(keys, own, rows, split, hot, beside)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x) for x in (keys, cells, own, values[rows].view(np.int64), ids[rows])],
                     ["key", "cell", "own", "value", "id"],
@@ -239,11 +243,31 @@ def links(points: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     return met.mapInArrow(lambda batches: _verify(batches, max_distance), "a long, b long")
 
 
-def _dealt(keys, own, rows, split, hot):
-    """Rows of crowded keys go to every cell (i, j) of block pairs that holds their block."""
+def _beside(hot: dict[int, int], plan: list[tuple[int, int, int]]) -> dict[int, int]:
+    """Blocks of probes that reach each key next to crowded ones, which are not included."""
+    beside = Counter()
+    for key, blocks in hot.items():
+        _, width, threshold = plan[key & 7]
+        for distance in range(1, threshold + 1):
+            for flips in combinations(range(width), distance):
+                beside[key ^ sum(8 << b for b in flips)] += blocks
+    return {key: blocks for key, blocks in beside.items() if key not in hot}
+
+
+def _dealt(keys, own, rows, split, hot, beside):
+    """Rows of crowded keys go to every cell (i, j) of block pairs that holds their block.
+
+    Of the keys beside them, a probe goes to one cell and a fingerprint's own value to all.
+    """
     parts = [(keys[~split], own[~split], rows[~split], np.zeros((~split).sum(), np.int64))]
     for key in np.unique(keys[split]):
         at = np.flatnonzero(keys == key)
+        if int(key) in beside:
+            blocks = beside[int(key)]
+            for cell in range(blocks):
+                here = at[own[at] | (rows[at] % blocks == cell)]
+                parts.append((keys[here], own[here], rows[here], np.full(len(here), cell + 1)))
+            continue
         blocks = hot[int(key)]
         mine = rows[at] % blocks
         for other in range(blocks):
@@ -315,14 +339,21 @@ def near_duplicates(
     df: DataFrame, shingle: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """``doc_id, fingerprint`` (16 hexadecimal digits) and ``component_id``, the smallest
-    doc_id that links lead to, for every row of ``df (doc_id, text, ...)``."""
+    doc_id that links lead to, for every row of ``df (doc_id, text, ...)``.
+
+    Fingerprints are linked, not ids: rows without a doc_id connect their neighbours like any
+    other row. A group in which no row has a doc_id has no component_id.
+    """
     prints = saved(fingerprints(df, shingle))
-    points = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")))
-    groups = components(links(points.where("id IS NOT NULL"), max_distance))
-    named = points.join(groups, "id", "left").select(
-        "fingerprint", F.coalesce("component", "id").alias("component_id")
+    points = saved(
+        prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).withColumn("id", F.col("fingerprint"))
     )
-    return prints.join(named, "fingerprint").select(
+    groups = components(links(points, max_distance))
+    linked = points.join(groups, "id")
+    smallest = saved(linked.groupBy("component").agg(F.min("first").alias("component_id")))
+    named = linked.join(smallest, "component").select("fingerprint", "component_id")
+    alone = points.join(groups, "id", "left_anti").select("fingerprint", F.col("first").alias("component_id"))
+    return prints.join(saved(named.unionByName(alone)), "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
 

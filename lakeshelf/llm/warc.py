@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from base64 import b32encode
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from itertools import chain, islice
@@ -24,26 +25,34 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshelf.llm.components import saved
 from lakeshelf.workspace import new_workspace
 
 MIN_REVISIT = 1000
+#: An archive ends after this many compressed bytes or rows, whichever comes first.
+ARCHIVE_BYTES, ARCHIVE_ROWS = 256 << 20, 20_000
 DICTIONARY_MAGIC = (0x184D2A5D).to_bytes(4, "little")
 FRAME_MAGIC = (0xFD2FB528).to_bytes(4, "little")
 EMPTY_FRAME = (0x184D2A50).to_bytes(4, "little") + bytes(4)
 #: Records that the dictionary of an archive is trained on, and its size in bytes.
 SAMPLE_RECORDS, DICTIONARY_BYTES = 100, 16_384
+#: The sample ends early where its records are long.
+SAMPLE_BYTES = 16 << 20
 
 
 def with_revisits(pages: DataFrame) -> DataFrame:
     """The pages with ``refers_to``: for a repeated payload, the page that holds it.
 
     A page_id may occur on many rows, with equal or different html; every row stays one row.
+    The repeated payloads are saved before they meet their pages, so that the pages of a very
+    common payload can be split over several tasks.
     """
     payload = F.when(F.octet_length("html") >= MIN_REVISIT, F.sha2(F.col("html").cast("binary"), 256))
     named = pages.select("page_id", "url", "html", payload.alias("payload"))
     held = named.where(F.octet_length("html") >= MIN_REVISIT).select("page_id", "payload").distinct()
     repeated = held.groupBy("payload").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n"))
-    revisits = held.join(repeated.where("n > 1").drop("n"), "payload").where("page_id != refers_to")
+    repeated = saved(repeated.where("n > 1").drop("n"))
+    revisits = held.join(repeated, "payload").where("page_id != refers_to")
     return named.join(revisits, ["page_id", "payload"], "left").select("page_id", "url", "html", "refers_to")
 
 
@@ -67,6 +76,16 @@ def _record(page_id: int | None, url: str | None, html: bytes, refers_to: int |
     return b"WARC/1.1\r\n" + lines.encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
+def _sample(records: Iterator[bytes]) -> list[bytes]:
+    sample, size = [], 0
+    for record in records:
+        sample.append(record)
+        size += len(record)
+        if size >= SAMPLE_BYTES:
+            break
+    return sample
+
+
 def _dictionary(sample: list[bytes]) -> zstandard.ZstdCompressionDict:
     """Trained on the sample, or its first bytes where that is too small to train on."""
     try:
@@ -76,8 +95,14 @@ def _dictionary(sample: list[bytes]) -> zstandard.ZstdCompressionDict:
         return zstandard.ZstdCompressionDict(start, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
 
 
-def write_archives(pages: DataFrame, path: str) -> None:
-    """Write one record per row of ``pages (page_id, url, html)``, an archive per task."""
+def write_archives(
+    pages: DataFrame, path: str, max_bytes: int = ARCHIVE_BYTES, max_rows: int = ARCHIVE_ROWS
+) -> None:
+    """Write one record per row of ``pages (page_id, url, html)``, in archives of bounded size.
+
+    The writer starts a new file every ``max_rows`` rows. An archive that reaches ``max_bytes``
+    earlier is filled up with empty rows, so that the next one starts with its own dictionary.
+    """
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def frames(batches):
@@ -86,21 +111,28 @@ def write_archives(pages: DataFrame, path: str) -> None:
             for batch in batches
             for page_id, url, html, refers in zip(*batch.columns, strict=True)
         )
-        sample = list(islice(records, SAMPLE_RECORDS))
-        if not sample:
-            return
-        dictionary = _dictionary(sample)
-        content = dictionary.as_bytes()
-        yield _rows([DICTIONARY_MAGIC + len(content).to_bytes(4, "little") + content], ["frame"])
-        compressor = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True)
-        for record in chain(sample, records):
-            yield _rows([compressor.compress(record)], ["frame"])
+        while sample := _sample(islice(records, min(SAMPLE_RECORDS, max_rows - 1))):
+            dictionary = _dictionary(sample)
+            content = dictionary.as_bytes()
+            yield _rows([DICTIONARY_MAGIC + len(content).to_bytes(4, "little") + content], ["frame"])
+            compressor = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True)
+            rows, size = 1, 0
+            left = chain(sample, records)
+            while rows < max_rows and (rows <= len(sample) or size < max_bytes):
+                record = next(left, None)
+                if record is None:
+                    return
+                frame = compressor.compress(record)
+                rows, size = rows + 1, size + len(frame)
+                yield _rows([frame], ["frame"])
+            yield _rows([b""] * (max_rows - rows), ["frame"])
 
     (
         with_revisits(pages)
         .mapInArrow(frames, "frame binary")
         .select(F.col("frame").cast("string"))
         .write.option("lineSep", EMPTY_FRAME.decode("latin-1"))
+        .option("maxRecordsPerFile", max_rows)
         .text(path)
     )
 
@@ -136,22 +168,30 @@ def frames_of(archive: memoryview) -> Iterator[tuple[bytes, memoryview]]:
 
 
 def parse_record(data: bytes) -> tuple[dict[str, str], bytes]:
-    """Headers and block of a record; ``ValueError`` says what is wrong with it."""
+    """Headers, with names in lower case, and block of a record; ``ValueError`` says what is
+    wrong with it.
+
+    The digest is compared where the block is the payload; an HTTP response has headers first.
+    """
     head, gap, rest = data.partition(b"\r\n\r\n")
     version, *lines = head.decode("utf-8").split("\r\n")
     if not gap or not re.fullmatch(r"WARC/1\.[01]", version):
         raise ValueError("no WARC version line")
-    headers = dict(line.split(": ", 1) if ": " in line else (line.rstrip(":"), "") for line in lines)
-    missing = {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"} - headers.keys()
+    fields = (line.partition(":") for line in lines)
+    headers = {name.strip().lower(): value.strip() for name, _, value in fields}
+    missing = {"warc-type", "warc-record-id", "warc-date", "content-length"} - headers.keys()
     if missing:
         raise ValueError(f"missing {', '.join(sorted(missing))}")
-    length = headers["Content-Length"]
+    length = headers["content-length"]
     if not length.isdecimal() or rest[int(length) :] != b"\r\n\r\n":
         raise ValueError("Content-Length does not fit the block")
     block = rest[: int(length)]
-    digest = headers.get("WARC-Payload-Digest", "").removeprefix("sha1:")
-    if headers["WARC-Type"] == "response" and digest and hashlib.sha1(block).hexdigest() != digest:
-        raise ValueError("the payload does not fit its digest")
+    plain = headers["warc-type"] == "response" and not headers.get("content-type", "").startswith("application/http")
+    kind, _, digest = headers.get("warc-payload-digest", "").partition(":")
+    if plain and kind.lower() == "sha1":
+        own = hashlib.sha1(block)
+        if digest.lower() not in (own.hexdigest(), b32encode(own.digest()).decode().lower()):
+            raise ValueError("the payload does not fit its digest")
     return headers, block
 
 
@@ -164,10 +204,13 @@ def _read(archive: memoryview) -> Iterator[tuple]:
         try:
             magic, frame = next(frames)
             if magic == DICTIONARY_MAGIC and first:
-                dictionary = zstandard.ZstdCompressionDict(bytes(frame[8:]))
+                content = bytes(frame[8:])
+                if content.startswith(FRAME_MAGIC):  # a dictionary may be compressed itself
+                    content = decompressor.decompressobj().decompress(content)
+                dictionary = zstandard.ZstdCompressionDict(content)
                 decompressor = zstandard.ZstdDecompressor(dict_data=dictionary)
-            elif magic == FRAME_MAGIC:
-                yield *parse_record(decompressor.decompress(frame)), None
+            elif magic == FRAME_MAGIC:  # its header need not tell the size
+                yield *parse_record(decompressor.decompressobj().decompress(frame)), None
             first = False
         except StopIteration:
             return
@@ -192,15 +235,15 @@ def read_archives(spark: SparkSession, path: str, blocks: bool = True) -> DataFr
                 records, size = [], 0
                 for headers, block, problem in _read(memoryview(content.as_buffer())):
                     get = headers.get
-                    length = get("WARC-Payload-Length", get("Content-Length"))
+                    length = get("warc-payload-length", get("content-length"))
                     records.append(
                         (
-                            page(get("WARC-Record-ID", "")),
-                            get("WARC-Type"),
-                            page(get("WARC-Refers-To", "")),
-                            get("WARC-Target-URI"),
+                            page(get("warc-record-id", "")),
+                            get("warc-type"),
+                            page(get("warc-refers-to", "")),
+                            get("warc-target-uri"),
                             int(length) if length else None,
-                            get("WARC-Payload-Digest", "").removeprefix("sha1:") or None,
+                            get("warc-payload-digest", "").removeprefix("sha1:") or None,
                             block if blocks else None,
                             problem,
                         )

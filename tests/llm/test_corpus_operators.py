@@ -26,6 +26,7 @@ from lakeshelf.llm import (
     simhash,
     warc,
 )
+from lakeshelf.llm import components as components_module
 from lakeshelf.llm.components import components
 from lakeshelf.llm.texts import read_vocabulary, slices
 from lakeshelf.workspace import new_workspace
@@ -151,6 +152,16 @@ def test_links_connect_all_near_fingerprints(spark, monkeypatch, block):
     assert plain_components(range(len(values)), links) == plain_components(range(len(values)), near)
 
 
+def test_rows_without_an_id_keep_a_chain_together(spark, monkeypatch):
+    """Made up: 1 and 3 are too far apart, but both are near the row without a doc_id."""
+    prints = [(3, 0b0), (None, 0b1111), (1, 0b11111111), (None, -1)]
+    monkeypatch.setattr(simhash, "fingerprints", lambda df, shingle: df)
+    found = simhash.near_duplicates(spark.createDataFrame(prints, "doc_id long, fingerprint long"))
+    assert {(r.fingerprint, r.component_id) for r in found.collect()} == {
+        ("0" * 16, 1), (f"{15:016x}", 1), (f"{255:016x}", 1), ("f" * 16, None)
+    }
+
+
 def test_components_follow_long_chains_and_ignore_nulls(spark):
     rng = random.Random(7)
     names = rng.sample(range(1000), 60)
@@ -330,6 +341,77 @@ def test_archives_hold_every_html_of_repeated_page_ids(spark):
     )
 
 
+def test_archives_have_a_bounded_size(spark):
+    """Made-up pages in one task, which fill archives by rows and by bytes."""
+    rng = random.Random(3)
+    rows = [(i, "u", "".join(rng.choices("abcdefgh", k=900))) for i in range(60)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    for limits, at_least in (((1 << 30, 11), 6), ((4000, 1000), 6)):
+        path = new_workspace(spark, "archive-test")
+        with pytest.MonkeyPatch.context() as patched:
+            patched.setattr(warc, "SAMPLE_RECORDS", 3)
+            warc.write_archives(df, path, *limits)
+        found = warc.read_archives(spark, path)
+        assert sorted((r.page_id, bytes(r.block).decode()) for r in found.collect()) == [(i, h) for i, _, h in rows]
+        sizes = [r.length for r in spark.read.format("binaryFile").load(path).select("length").collect()]
+        assert len(sizes) >= at_least and max(sizes) < 20_000
+    none = new_workspace(spark, "archive-test")
+    warc.write_archives(df.limit(0), none)
+    assert warc.read_archives(spark, none).count() == 0
+
+
+def test_archives_of_other_writers_are_read():
+    """Made up: a compressed dictionary, frames without a size, other header spellings."""
+    zstd = warc.zstandard
+    record = (
+        b"WARC/1.0\r\nwarc-type:response\r\nWarc-Record-Id: <urn:uuid:1>\r\nWARC-DATE: 2024-01-01T00:00:00Z\r\n"
+        b"warc-payload-digest: sha1:3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ\r\ncontent-type: application/http\r\n"
+        b"content-length: 4\r\n\r\ntext\r\n\r\n"
+    )
+    dictionary = warc._dictionary([record] * 5)
+    packed = zstd.ZstdCompressor(write_content_size=False).compress(dictionary.as_bytes())
+    frame = zstd.ZstdCompressor(dict_data=dictionary, write_content_size=False).compress(record)
+    archive = warc.DICTIONARY_MAGIC + len(packed).to_bytes(4, "little") + packed + frame
+    ((headers, block, problem),) = warc._read(memoryview(archive))
+    assert (headers["warc-record-id"], block, problem) == ("<urn:uuid:1>", b"text", None)
+
+
+def test_hot_pages_and_hubs_are_split(spark):
+    """Made up: a payload that most pages hold, and an id that most links lead to."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20KB",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    plans, save = [], components_module.saved
+
+    def watched(df):
+        result = save(df)
+        df.collect()
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return result
+
+    pages = spark.range(20_000).selectExpr(
+        "id AS page_id", "'u' AS url", "if(id % 10 < 9, repeat('a', 1000), repeat(cast(id AS string), 1000)) AS html"
+    ).repartition(8)
+    with pytest.MonkeyPatch.context() as patched:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        patched.setattr(components_module, "saved", watched)
+        try:
+            links = spark.range(1, 40_000).selectExpr("id AS a", "if(id % 10 < 9, 0, id - 1) AS b").repartition(8)
+            assert components(links).where("component != 0").count() == 0
+            assert any("skew=true" in plan for plan in plans)
+            marked = warc.with_revisits(pages)
+            assert marked.where("refers_to IS NOT NULL").count() == 17_999
+            marked.collect()
+            assert "skew=true" in marked._jdf.queryExecution().executedPlan().toString()
+        finally:
+            for name in settings:
+                spark.conf.unset(name)
+
+
 def test_damaged_records_are_reported():
     """Made-up damage: a wrong length, a missing header, and a cut archive."""
     good = warc._record(1, "u", b"text", None, "2024-01-01T00:00:00Z")
