@@ -9,8 +9,9 @@ the files. Every statement binds values as parameters; identifiers are checked.
 from __future__ import annotations
 
 import re
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -217,3 +218,76 @@ def partition_inventory(spark: SparkSession, table: str, column: str) -> DataFra
 def truncate_reload(df: DataFrame, table: str) -> None:
     """Empty ``table`` and load ``df`` in its place (an empty ``df`` just empties it)."""
     df.write.insertInto(_ident(table), overwrite=True)
+
+
+def _location(spark: SparkSession, table: str) -> str:
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {_ident(table)}")
+    return details.where("col_name = 'Location'").select("data_type").head()[0]
+
+
+def _folder(file: Column) -> Column:
+    """The folder of a file whose path is encoded as an address."""
+    return F.url_decode(F.replace(F.regexp_extract(file, "^(.*)/[^/]*$", 1), F.lit("+"), F.lit("%2B")))
+
+
+def crowded_partitions(spark: SparkSession, table: str, column: str, target: int) -> DataFrame:
+    """Partitions with more data files than they need: ``<column>, size, files, wanted``.
+
+    A partition may have one file if its data fit into ``target`` bytes, else twice its size
+    divided by ``target``. ``wanted`` is the number of files of the target size.
+    """
+    size = F.sum("file_size")
+    files = spark.table(_ident(table)).select(column, "_metadata.file_path", "_metadata.file_size").distinct()
+    allowed = F.when(size <= target, 1).otherwise(F.ceil(2 * size / target))
+    return (
+        files.groupBy(column)
+        .agg(size.alias("size"), F.count("*").alias("files"), F.ceil(size / target).alias("wanted"), allowed.alias("allowed"))
+        .where("files > allowed")
+        .drop("allowed")
+    )
+
+
+def compact_partitions(spark: SparkSession, table: str, column: str, target: int = 128 << 20) -> int:
+    """Merge the small files of a table partitioned by ``column``; returns the partitions rewritten.
+
+    The crowded partitions are written once to a new folder inside the table's own, then each is
+    switched to its new files by one change in the catalog. Up to its switch a partition shows
+    its old files and afterwards the new ones, so a failure at any point loses and doubles no
+    row. Old files stay for readers that still use them. Nothing is written if no partition is
+    crowded. There must be no other writer meanwhile.
+    """
+    rewritten = set()
+    while crowded := crowded_partitions(spark, table, column, target).collect():  # a row per partition
+        folder = f"{_location(spark, table)}/_compacted-{uuid.uuid4().hex[:12]}"
+        tasks, filled, first = 0, target, []
+        for row in crowded:  # small partitions share a task until it has the target size
+            if row.wanted > 1 or filled + row.size > target:
+                tasks, filled = tasks + row.wanted, 0 if row.wanted == 1 else target
+            filled += row.size
+            first.append((row[column], row.wanted, tasks - row.wanted))
+        shares = spark.createDataFrame(first, "compacted string, wanted bigint, first bigint")
+        rows = spark.table(table)
+        rows = rows.join(F.broadcast(shares), rows[column].cast("string").eqNullSafe(F.col("compacted")))
+        # A large partition's rows are dealt evenly to as many tasks as it shall have files.
+        task = F.col("first") + F.monotonically_increasing_id() % F.col("wanted")
+        (
+            rows.withColumn("task", task.cast("int"))
+            .repartitionById(tasks, "task")
+            .select(*spark.table(table).columns)
+            .write.partitionBy(column)
+            .parquet(folder)
+        )
+        places = {
+            row[column]: row.place
+            for row in spark.read.schema(spark.table(table).schema).parquet(folder)
+            .select(column, _folder(F.col("_metadata.file_path")).alias("place")).distinct().collect()
+        }
+        for row in crowded:
+            value = "null" if row[column] is None else _quote(str(row[column]))
+            spark.sql(
+                f"ALTER TABLE {_ident(table)} PARTITION ({_ident(column)} = {value}) "
+                f"SET LOCATION {_quote(places[row[column]])}"
+            )
+            rewritten.add(row[column])
+        refresh(spark, table)
+    return len(rewritten)

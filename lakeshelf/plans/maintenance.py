@@ -13,7 +13,7 @@ from lakeshelf.operators.relational import delete_where, update_where
 from lakeshelf.sources import schemas
 from lakeshelf.sources.readers import read_lake_table, read_table
 from lakeshelf.sources.writers import NULL_TEXT, replace_lake_table
-from lakeshelf.workspace import new_workspace, written
+from lakeshelf.workspace import new_workspace, remove_own_folder, written
 
 DAY_TABLE = T.StructType(schemas.BATCH.fields + [T.StructField("batch_day", T.StringType())])
 FILED_DAY_TABLE = T.StructType(
@@ -84,6 +84,12 @@ FROM (SELECT DISTINCT * FROM daily_batches) d
 """
 
 
+def compact_days(spark: SparkSession, table: str, target: int = 128 << 20) -> DataFrame:
+    """Merge each day's small files of ``table``; returns ``batch_day, rows, files`` afterwards."""
+    tables.compact_partitions(spark, table, "batch_day", target)
+    return tables.partition_inventory(spark, table, "batch_day")
+
+
 def rebuild_landing_zone(
     spark: SparkSession,
     raw_persons: str,
@@ -125,17 +131,23 @@ def mask_condition() -> Column:
 def load_by_month(spark: SparkSession, batches: DataFrame, staging: str, landing: str) -> list[tuple]:
     """Load month after month through one staging table into a day-partitioned table.
 
-    The staging table is emptied before each month. Returns ``(month, staged rows, staged
-    days, landed rows so far)`` for each, a list as long as the calendar.
+    The source is read once and split into a folder per month; each load then reads its own. The
+    staging table is emptied before each month. Returns ``(month, staged rows, staged days,
+    landed rows so far)`` for each, a list as long as the calendar.
     """
-    month = F.substring("batch_day", 1, 7)
-    loads = []
-    for (name,) in batches.where("batch_day IS NOT NULL").select(month).distinct().orderBy(month).collect():
-        tables.truncate_reload(batches.where(month == name), staging)
+    root = new_workspace(spark, "months")
+    dated = batches.where("batch_day IS NOT NULL").withColumn("month", F.substring("batch_day", 1, 7))
+    dated.write.partitionBy("month").parquet(root)
+    split = spark.read.schema(dated.schema).parquet(root)
+    loads, landed = [], spark.table(landing).count()
+    for (name,) in split.select("month").distinct().orderBy("month").collect():
+        tables.truncate_reload(split.where(F.col("month") == name).drop("month"), staging)
         staged = tables.refresh(spark, staging)
         tables.append_partitions(staged, landing)
         counts = staged.agg(F.count(F.lit(1)), F.count_distinct("batch_day")).head()
-        loads.append((name, *counts, spark.table(landing).count()))
+        landed += counts[0]
+        loads.append((name, *counts, landed))
+    remove_own_folder(spark, root)
     return loads
 
 

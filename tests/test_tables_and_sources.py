@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakeshelf.operators import tables
@@ -77,3 +78,45 @@ def test_literal_insert_widens_whole_numbers(spark):
     maintenance.insert_values(spark, table, [("X1", "O'Brien", 40, 1500), ("X2", None, 41, 2500)])
     rows = sorted(spark.table(table).collect())
     assert [(r.person_id, r.name, r.salary) for r in rows] == [("X1", "O'Brien", 1500.0), ("X2", None, 2500.0)]
+
+
+def test_compaction_keeps_rows_and_limits_files(spark, monkeypatch):
+    """Made-up loads: repeated rows, a null day, a day with an odd name, and one large day."""
+    db, _ = maintenance.scratch_database(spark, "t-compact")
+    table = maintenance.day_partitioned_table(spark, f"{db}.daily")
+    rows = spark.range(6000).selectExpr(
+        "cast(id % 50 AS string) AS person_id", "'1' AS company_id", "rand(3) AS amount",
+        "element_at(array('2024-01-01', null, 'a b:+%/c'), cast(if(id < 5000, 1, 1 + id % 3) AS int)) AS batch_day",
+    )
+    rows = rows.unionByName(rows.limit(20))
+    tables.append_partitions(rows.repartition(12), table)
+    tables.append_partitions(spark.createDataFrame([("1", "2", 3.0, "2024-02-02")], spark.table(table).schema), table)
+    before = sorted(map(repr, spark.table(table).collect()))
+
+    def files():
+        return {r.batch_day: r.files for r in tables.partition_inventory(spark, table, "batch_day").collect()}
+
+    assert files()["2024-01-01"] == files()[None] == 12
+
+    switch, target = tables._quote, 20_000
+    seen = []
+
+    def failing(text):
+        seen.append(text)
+        if "_compacted-" in text and sum("_compacted-" in t for t in seen) == 2:
+            raise OSError("made-up failure between two switches")
+        return switch(text)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(tables, "_quote", failing)
+        with pytest.raises(OSError):
+            tables.compact_partitions(spark, table, "batch_day", target)
+    assert sorted(map(repr, tables.refresh(spark, table).collect())) == before
+
+    assert tables.compact_partitions(spark, table, "batch_day", target) >= 1
+    assert sorted(map(repr, spark.table(table).collect())) == before
+    left = files()
+    assert 1 < left["2024-01-01"] < 12 and left[None] == left["a b:+%/c"] == left["2024-02-02"] == 1
+    assert tables.compact_partitions(spark, table, "batch_day", target) == 0
+    tables.append_partitions(rows.where("batch_day = '2024-01-01'").limit(5), table)
+    assert spark.table(table).count() == len(before) + 5
