@@ -40,18 +40,18 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """
     kept = exact_dedup.duplicate_groups(docs).where("kept").groupBy("doc_id", "text_sha256")
     kept = saved(kept.agg(F.count("*").alias("n")))
-    named = docs.withColumn("own_digest", exact_dedup.text_digest(F.col("text")))
+    digest = exact_dedup.text_digest(docs["text"])
 
     def rows(wanted: DataFrame) -> DataFrame:
         wanted = wanted.select(F.col("doc_id").alias("wanted_id"), F.col("text_sha256").alias("wanted_digest"))
-        same = named["doc_id"].eqNullSafe(wanted["wanted_id"]) & (named["own_digest"] == wanted["wanted_digest"])
-        return named.join(wanted, same, "left_semi")
+        same = docs["doc_id"].eqNullSafe(wanted["wanted_id"]) & (digest == wanted["wanted_digest"])
+        return docs.join(wanted, same, "left_semi")
 
-    single = rows(kept.where("n = 1")).select(*docs.columns)
+    single = rows(kept.where("n = 1"))
     if kept.where("n > 1").isEmpty():
         return single
     longest = F.max(F.struct(F.char_length("text").alias("n_chars"), F.struct(*docs.columns).alias("row")))
-    repeated = rows(kept.where("n > 1")).groupBy("doc_id", "own_digest").agg(longest["row"].alias("row"))
+    repeated = rows(kept.where("n > 1")).groupBy("doc_id", digest).agg(longest["row"].alias("row"))
     return single.unionByName(repeated.select("row.*"))
 
 
