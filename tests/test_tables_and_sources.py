@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from lakeshelf.operators import tables
 from lakeshelf.plans import maintenance
 from lakeshelf.sources import schemas
-from lakeshelf.sources.readers import read_delimited, read_json_lines, read_lake_table
-from lakeshelf.sources.writers import replace_lake_table, write_delimited, write_lake_table
+from lakeshelf.sources.readers import read_delimited, read_json_lines, read_lake_table, read_xml
+from lakeshelf.sources.writers import replace_lake_table, write_delimited, write_lake_table, write_xml
 from lakeshelf.workspace import new_workspace
 
 
@@ -120,3 +120,26 @@ def test_compaction_keeps_rows_and_limits_files(spark, monkeypatch):
     assert tables.compact_partitions(spark, table, "batch_day", target) == 0
     tables.append_partitions(rows.where("batch_day = '2024-01-01'").limit(5), table)
     assert spark.table(table).count() == len(before) + 5
+
+
+def test_large_xml_file_is_read_by_many_tasks(spark, tmp_path):
+    """Made-up documents: tags inside texts, line breaks, and documents without any field."""
+    rows = [
+        {"person": {"person_id": f" 0{i}", "person_name": "</doc>\n<doc>é/>"}, "txn": {"amount": float(i)}} if i % 3 else {}
+        for i in range(300)
+    ]
+    path = f"{tmp_path}/docs"
+    write_xml(spark.createDataFrame(rows, schemas.DOCUMENT).coalesce(1), path, "doc", "docs")
+    with open(f"{tmp_path}/other.xml", "w") as file:
+        file.write('<docs><doc/><doc a="/>"><txn><amount>1</amount></txn><person/></doc><doc>\n</doc></docs>')
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        for file, least in ((path, 5), (f"{tmp_path}/other.xml", 1)):
+            split = read_xml(spark, file, "doc", schemas.DOCUMENT)
+            whole = read_xml(spark, file, "doc", schemas.DOCUMENT, whole_files=True)
+            assert split.rdd.getNumPartitions() >= least
+            assert sorted(map(repr, split.collect())) == sorted(map(repr, whole.collect()))
+        assert read_xml(spark, path, "doc", schemas.DOCUMENT).count() == 300
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
