@@ -113,25 +113,48 @@ FROM scored QUALIFY position <= 10
 """
 
 
+def _frequent_pairs(sets: DataFrame, least: int) -> DataFrame:
+    """``items, freq`` of the pairs that at least ``least`` of the sorted ``items`` of ``sets`` hold."""
+    rest = F.slice("items", F.col("place") + 2, F.size("items"))
+    both = sets.select("items", F.posexplode("items").alias("place", "one")).select("one", F.explode(rest).alias("other"))
+    counted = both.groupBy("one", "other").agg(F.count("*").alias("freq")).where(F.col("freq") >= least)
+    return counted.select(F.array("one", "other").alias("items"), "freq")
+
+
 def frequent_sets(pairs: DataFrame, percent: int = 1) -> DataFrame:
     """``merchants, payers, lift`` of all sets of two or more merchants that at least ``percent``
-    per cent of the customers in ``pairs (company_id, person_id)`` use together."""
+    per cent of the customers in ``pairs (company_id, person_id)`` use together.
+
+    Merchants and pairs are counted first. A merchant in a larger frequent set has two frequent
+    partners at least, so the search for larger sets gets only such merchants, and only customers
+    who use three of them.
+    """
     spark = pairs.sparkSession
-    sets = written(pairs.groupBy("person_id").agg(F.collect_set("company_id").alias("items")).select("items"), "payer-sets")
+    sets = pairs.groupBy("person_id").agg(F.array_sort(F.collect_set("company_id")).alias("items")).select("items")
+    sets = written(sets, "payer-sets")
     total = sets.count()
-    if not total:
-        return spark.createDataFrame([], "merchants array<string>, payers bigint, lift double")
     least = max(-(-total * percent // 100), 1)
-    model = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / total).fit(sets)
-    found = model.freqItemsets
-    single = {row.items[0]: row.freq / total for row in found.where(F.size("items") == 1).collect()}  # merchants
+    merchants = sets.select(F.explode("items").alias("id")).groupBy("id").agg(F.count("*").alias("freq"))
+    single = {row.id: row.freq / total for row in merchants.where(F.col("freq") >= least).collect()}  # merchants
     if not single:
         return spark.createDataFrame([], "merchants array<string>, payers bigint, lift double")
+
+    def only(ids) -> DataFrame:
+        return sets.select(F.filter("items", lambda item: item.isin(*ids)).alias("items"))
+
+    found = written(_frequent_pairs(only(single), least), "merchant-pairs")
+    partners = found.select(F.explode("items").alias("id")).groupBy("id").count().where("count > 1")
+    linked = [row.id for row in partners.collect()]  # merchants
+    if linked:
+        larger = written(only(linked).where(F.size("items") > 2), "larger-sets")
+        if (left := larger.count()) >= least:
+            model = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / left).fit(larger)
+            found = found.unionByName(model.freqItemsets.where(F.size("items") > 2))
     share = F.create_map(*[F.lit(x) for pair in sorted(single.items()) for x in pair])
-    merchants = F.array_sort("items")
-    by_chance = F.aggregate(merchants, F.lit(1.0), lambda product, item: product * share[item])
-    return found.where(F.size("items") > 1).select(
-        merchants.alias("merchants"), F.col("freq").alias("payers"), (F.col("freq") / total / by_chance).alias("lift")
+    ids = F.array_sort("items")
+    by_chance = F.aggregate(ids, F.lit(1.0), lambda product, item: product * share[item])
+    return found.select(
+        ids.alias("merchants"), F.col("freq").alias("payers"), (F.col("freq") / total / by_chance).alias("lift")
     )
 
 

@@ -78,6 +78,25 @@ def test_frequent_sets_equal_counting(spark):
     assert {tuple(r.merchants): (r.payers, r.lift) for r in found.collect()} == expected
 
 
+def test_search_for_larger_sets_gets_only_what_can_hold_them(spark, monkeypatch):
+    """Made-up customers: a triple, a pair that no third merchant joins, and a rare merchant."""
+    searched = []
+
+    class Search(payments.FPGrowth):
+        def fit(self, sets):
+            searched.extend(tuple(row["items"]) for row in sets.collect())
+            return super().fit(sets)
+
+    monkeypatch.setattr(payments, "FPGrowth", Search)
+    used = ["abcx"] * 20 + ["de"] * 50 + ["ad"] * 2 + ["z"]
+    pairs = [(merchant, str(person)) for person, merchants in enumerate(used) for merchant in merchants]
+    found = payments.frequent_sets(spark.createDataFrame(pairs, "company_id string, person_id string"), 10)
+    sets = {"".join(r.merchants): r.payers for r in found.collect()}
+    larger = {"".join(c): 20 for k in (2, 3, 4) for c in combinations("abcx", k)}
+    assert sets == {**larger, "de": 50}
+    assert searched == [tuple("abcx")] * 20
+
+
 #: Made up: lines that are no single object, odd keys, and objects in objects.
 LINES = [
     '{"a": 1}', '{"a": "x", "b": {"a.b": null, "": {"c": [1, {"d": 2}]}}}', '{"a": true}', '{"a": -1.5e3}', "{}",
