@@ -255,14 +255,18 @@ def compact_partitions(spark: SparkSession, table: str, column: str, target: int
     its old files and afterwards the new ones, so a failure at any point loses and doubles no
     row. Old files stay for readers that still use them. Nothing is written if no partition is
     crowded. There must be no other writer meanwhile.
+
+    A task sorts its rows by partition in memory, where they take many times the size of their
+    files. So small partitions share a task only up to an eighth of ``target``.
     """
+    together = target // 8
     rewritten = set()
     while crowded := crowded_partitions(spark, table, column, target).collect():  # a row per partition
         folder = f"{_location(spark, table)}/_compacted-{uuid.uuid4().hex[:12]}"
-        tasks, filled, first = 0, target, []
-        for row in crowded:  # small partitions share a task until it has the target size
-            if row.wanted > 1 or filled + row.size > target:
-                tasks, filled = tasks + row.wanted, 0 if row.wanted == 1 else target
+        tasks, filled, first = 0, together, []
+        for row in crowded:
+            if row.wanted > 1 or filled + row.size > together:
+                tasks, filled = tasks + row.wanted, 0 if row.wanted == 1 else together
             filled += row.size
             first.append((row[column], row.wanted, tasks - row.wanted))
         shares = spark.createDataFrame(first, "compacted string, wanted bigint, first bigint")

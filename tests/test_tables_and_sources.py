@@ -122,6 +122,19 @@ def test_compaction_keeps_rows_and_limits_files(spark, monkeypatch):
     assert spark.table(table).count() == len(before) + 5
 
 
+def test_compaction_spreads_small_partitions_over_tasks(spark):
+    """Made-up days that fit into one file of the target size together."""
+    db, _ = maintenance.scratch_database(spark, "t-compact-tasks")
+    table = maintenance.day_partitioned_table(spark, f"{db}.daily")
+    day = "concat('2024-01-', 10 + id % 20) AS batch_day"
+    tables.append_partitions(spark.range(400).selectExpr("'1' AS a", "'2' AS b", "rand(3) AS c", day).repartition(3), table)
+    size = tables.crowded_partitions(spark, table, "batch_day", 128 << 20).agg(F.sum("size")).head()[0]
+    assert tables.compact_partitions(spark, table, "batch_day", size) == 20
+    task = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1)
+    assert spark.table(table).select(task).distinct().count() >= 8
+    assert spark.table(table).count() == 400
+
+
 def test_large_xml_file_is_read_by_many_tasks(spark, tmp_path):
     """Made-up documents: tags inside texts, line breaks, and documents without any field."""
     rows = [
