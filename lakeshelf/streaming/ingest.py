@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from lakeshelf.operators.modeling import extract_fact, lift_nested
 from lakeshelf.operators.quality import STRICT, RuleSet
 from lakeshelf.sources import schemas
-from lakeshelf.workspace import path_exists, written
+from lakeshelf.workspace import path_exists
 
 BATCH_OUTPUT = ("person_id", "company_id", "amount", "file_name", "batch_day")
 
@@ -195,9 +195,11 @@ class PendingPayers:
 
     Two streams feed the folder ``root``: batch files and documents. A transaction whose payer is
     known is released at once, and pending otherwise. Documents bring new payers, and each releases
-    what waits for it. A payer is new only once, so nothing is released twice. Every micro-batch
-    writes tables of its own and marks its end; one that is replayed after that is passed over, one
-    that broke off before replaces what it wrote. The streams run one after the other, in any order.
+    what waits for it. A payer is new only once, so nothing is released twice. The pending and the
+    released transactions are the two partitions ``state`` of one table, so an arriving batch meets
+    the payers once and is written once. Every micro-batch writes a folder of its own and marks its
+    end; one that is replayed after that is passed over, one that broke off before replaces what it
+    wrote. The streams run one after the other, in any order.
     """
 
     PAYER = "payer_id string, person_name string, age int, salary double, batch_id bigint"
@@ -206,14 +208,14 @@ class PendingPayers:
         self.spark, self.root = spark, root
         transaction = ("person_id", "company_id", "amount", "batch_day", "file_name")
         self.released_columns = (*transaction, "person_name", "age", "salary")
-        stored = StructType([schemas.ARRIVED_BATCH[c] for c in transaction])
-        self.pending_schema = stored
-        self.released_schema = StructType(stored.fields + [schemas.PERSON_STRUCT[c] for c in self.released_columns[5:]])
+        fields = [schemas.ARRIVED_BATCH[c] for c in transaction]
+        fields += [schemas.PERSON_STRUCT[c] for c in self.released_columns[5:]]
+        self.stored = StructType([*fields, StructField("state", StringType())])
 
     def _read(self, name: str, schema) -> DataFrame:
         path = f"{self.root}/{name}"
         if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], schema).limit(0)  # known to be empty: joins with it fall away
         return self.spark.read.schema(schema).parquet(path)
 
     def _once(self, stream: str, load):
@@ -227,9 +229,15 @@ class PendingPayers:
 
         return run
 
-    def _release(self, rows: DataFrame, payers: DataFrame, batch: str) -> None:
-        found = rows.join(payers.drop("batch_id"), F.col("person_id") == F.col("payer_id"))
-        found.select(*self.released_columns).write.mode("overwrite").parquet(f"{self.root}/released/batch={batch}")
+    def _transactions(self, state: str) -> DataFrame:
+        return self._read("transactions", self.stored).where(F.col("state") == state)
+
+    def _store(self, rows: DataFrame, payers: DataFrame, batch: str, how: str) -> None:
+        """Write ``rows`` with their payers; ``how`` they are joined decides about rows without one."""
+        met = rows.join(payers, F.col("person_id") == F.col("payer_id"), how)
+        state = F.when(F.col("payer_id").isNull(), "pending").otherwise("released").alias("state")
+        writer = met.select(*self.released_columns, state).write.mode("overwrite").partitionBy("state")
+        writer.option("partitionOverwriteMode", "static").parquet(f"{self.root}/transactions/batch={batch}")
 
     def add_transactions(self, landing: str, files_per_trigger: int | None = None) -> None:
         """Take the batch files that arrived in ``landing``; a redelivered file counts once."""
@@ -237,11 +245,8 @@ class PendingPayers:
 
         def load(rows: DataFrame, batch_id: int) -> None:
             new = _not_yet_loaded(rows, record, batch_id).select(*BATCH_OUTPUT)
-            new = written(STRICT.transaction.apply(new), "arrived-transactions")
             payers = self._read("payers", self.PAYER)
-            self._release(new, payers, f"transactions-{batch_id}")
-            waiting = new.join(payers, F.col("person_id") == F.col("payer_id"), "left_anti")
-            waiting.write.mode("overwrite").parquet(f"{self.root}/pending/batch={batch_id}")
+            self._store(STRICT.transaction.apply(new), payers, f"transactions-{batch_id}", "left")
             _record_files(rows, record, batch_id)
 
         source = _source(self.spark, landing, schemas.ARRIVED_BATCH, "parquet", files_per_trigger)
@@ -259,7 +264,8 @@ class PendingPayers:
             path = f"{self.root}/payers/batch_id={batch_id}"
             new.write.mode("overwrite").parquet(path)
             arrived = self.spark.read.schema(new.schema).parquet(path)
-            self._release(self._read("pending", self.pending_schema), arrived, f"payers-{batch_id}")
+            pending = self._transactions("pending").select(*BATCH_OUTPUT)
+            self._store(pending, arrived, f"payers-{batch_id}", "inner")
 
         source = _source(self.spark, landing, schemas.LANDED_DOCUMENT, "json", files_per_trigger)
         sink = source.writeStream.foreachBatch(self._once("payers", load))
@@ -267,9 +273,9 @@ class PendingPayers:
 
     def released(self) -> DataFrame:
         """Every released transaction with its payer."""
-        return self._read("released", self.released_schema).select(*self.released_columns)
+        return self._transactions("released").select(*self.released_columns)
 
     def waiting(self) -> DataFrame:
         """The transactions whose payer has not arrived."""
-        pending = self._read("pending", self.pending_schema).select(*BATCH_OUTPUT)
+        pending = self._transactions("pending").select(*BATCH_OUTPUT)
         return pending.join(self._read("payers", self.PAYER), F.col("person_id") == F.col("payer_id"), "left_anti")

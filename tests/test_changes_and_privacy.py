@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import hashlib
 import hmac
 import random
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from lakeshelf.operators.relational import table_changes
 from lakeshelf.plans import banking, privacy, refresh
 from lakeshelf.streaming.ingest import PendingPayers
+from lakeshelf.workspace import shared_root
 
 
 def test_risk_cube_matches_sql(spark, sf001):
@@ -123,3 +125,19 @@ def test_waiting_transactions_are_released_once(spark, tmp_path, sf0001, payers_
     assert Counter(released.select(columns).collect()) == Counter(expected.collect())
     assert Counter(released.select(columns).unionAll(waiting).collect()) == Counter(good.select(columns).collect())
     assert released.select("person_id", "person_name", "age", "salary").distinct().exceptAll(persons.distinct()).isEmpty()
+
+
+def test_arriving_transactions_are_written_once(spark, tmp_path, sf0001):
+    batches = spark.read.parquet(f"{sf0001}/daily_batches.parquet").distinct()
+    batches.write.parquet(f"{tmp_path}/batches")
+
+    def copies():
+        pattern = f"{shared_root(spark)}/lakeshelf/arrived-transactions-*"
+        return len(glob.glob(pattern))
+
+    before = copies()
+    stream = PendingPayers(spark, f"{tmp_path}/stream")
+    stream.add_transactions(f"{tmp_path}/batches")
+    good = batches.where("person_id IS NOT NULL AND company_id IS NOT NULL AND amount >= 0 AND amount < 10000").count()
+    assert copies() == before
+    assert stream.waiting().count() == good and stream.released().count() == 0
